@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WKB_LINESTRING = 2
 WKB_MULTILINESTRING = 5
@@ -70,7 +71,13 @@ def _parse(data: bytes) -> tuple[int | None, list[list[float]]]:
     return srid, parts
 
 
-@F.pandas_udf("struct<srid:int, parts:array<array<double>>>")
+# A type object rather than a DDL string: workers unpickle this module
+# without a session to parse DDL with.
+_DECODED = T.StructType([T.StructField("srid", T.IntegerType()),
+                         T.StructField("parts", T.ArrayType(T.ArrayType(T.DoubleType())))])
+
+
+@F.pandas_udf(_DECODED)
 def _decode(hexes: pd.Series) -> pd.DataFrame:
     srids, parts = [], []
     for h in hexes:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -67,7 +68,9 @@ def _norm(value):
         return tuple((k, _norm(v)) for k, v in sorted(value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
-    if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
+    if isinstance(value, datetime.datetime):
+        # Spark hands back naive local times, DuckDB aware ones; both map
+        # to the same instant.
         return value.timestamp()
     return value
 
