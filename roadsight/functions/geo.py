@@ -1,16 +1,20 @@
 """Geometry as plain columns: points, segments, lengths, projections and WKT.
 
 Points are ``struct<x, y, z>`` and lines ``array<array<struct<x, y>>>`` (parts of
-vertices).  All measures here are native Spark expressions, so they stay
-inside whole-stage code generation.
+vertices).  Measures are native Spark expressions, so they stay inside
+whole-stage code generation; only the iterative LV95 to WGS84 projection
+runs as a vectorised numpy function, on rows already aggregated.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Mean Earth radius used for great-circle lengths, in kilometres.
 EARTH_RADIUS_KM = 6371.0088
@@ -76,67 +80,65 @@ def _projection_constants():
     return e, radius, alpha, b0, k
 
 
+def lv95_to_wgs84_arrays(east: np.ndarray, north: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """WGS84 (longitude, latitude) degrees of LV95 metres; NaN beyond 500 km of Bern."""
+    e, radius, alpha, b0, k = _projection_constants()
+    y = np.asarray(east, dtype="float64") - LV95_FALSE_EAST
+    x = np.asarray(north, dtype="float64") - LV95_FALSE_NORTH
+    with np.errstate(all="ignore"):
+        # Inverse projection to the sphere, then to the Bessel ellipsoid.
+        lb = y / radius
+        bb = 2.0 * (np.arctan(np.exp(x / radius)) - math.pi / 4)
+        b = np.arcsin(math.cos(b0) * np.sin(bb) + math.sin(b0) * np.cos(bb) * np.cos(lb))
+        lam = BERN_LON + np.arctan(np.sin(lb) / (math.cos(b0) * np.cos(lb) - math.sin(b0) * np.tan(bb))) / alpha
+        iso = (np.log(np.tan(math.pi / 4 + b / 2)) - k) / alpha
+        # Fixed-point iteration for the ellipsoidal latitude; six steps reach
+        # far below a millimetre.
+        phi = b
+        for _ in range(6):
+            phi = 2.0 * np.arctan(np.exp(iso + e * np.arctanh(e * np.sin(phi)))) - math.pi / 2
+        # Bessel geographic -> geocentric, datum shift, -> WGS84 geographic.
+        nb = BESSEL_A / np.sqrt(1 - BESSEL_E2 * np.sin(phi) ** 2)
+        gx = nb * np.cos(phi) * np.cos(lam) + CH1903_TO_WGS84_SHIFT[0]
+        gy = nb * np.cos(phi) * np.sin(lam) + CH1903_TO_WGS84_SHIFT[1]
+        gz = nb * (1 - BESSEL_E2) * np.sin(phi) + CH1903_TO_WGS84_SHIFT[2]
+        p = np.hypot(gx, gy)
+        lat = np.arctan2(gz, p * (1 - WGS84_E2))
+        for _ in range(5):
+            nw = WGS84_A / np.sqrt(1 - WGS84_E2 * np.sin(lat) ** 2)
+            lat = np.arctan2(gz, p * (1 - WGS84_E2 * nw / (p / np.cos(lat))))
+    inside = (np.abs(y) < 500000) & (np.abs(x) < 500000)
+    return (np.where(inside, np.degrees(np.arctan2(gy, gx)), np.nan),
+            np.where(inside, np.degrees(lat), np.nan))
+
+
+# A type object rather than a DDL string: workers unpickle this module
+# without a session to parse DDL with.
+_LON_LAT = T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])
+
+
+@F.pandas_udf(_LON_LAT)
+def _lv95_to_wgs84(east: pd.Series, north: pd.Series) -> pd.DataFrame:
+    lon, lat = lv95_to_wgs84_arrays(east.astype("float64").to_numpy(), north.astype("float64").to_numpy())
+    # NaN marks a position outside the projection; it travels as NULL.
+    return pd.DataFrame({"lon": pd.Series(lon).astype("Float64").mask(np.isnan(lon)),
+                         "lat": pd.Series(lat).astype("Float64").mask(np.isnan(lat))})
+
+
 def with_wgs84(df: DataFrame, east: str, north: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Add WGS84 ``lon`` and ``lat`` degrees for the LV95 columns ``east``, ``north``.
 
-    Each step of the transformation is its own column so that the expression
-    tree stays linear.  Positions beyond 500 km of Bern give NULL, which also
-    covers the (0, 0) stand-in for a missing position.
+    The inverse projection iterates to convergence.  Written as Spark
+    expressions, the iterations inline into one tree that outgrows the 64 KB
+    limit of a generated Java method, so it runs as an Arrow-batched numpy
+    function instead.  Callers aggregate first and project the few grouped
+    rows (stations, positions), never raw readings.  Positions beyond 500 km
+    of Bern, such as the (0, 0) stand-in for a missing position, give NULL.
     """
-    e, radius, alpha, b0, k = _projection_constants()
-    tmp = "__wgs84_"
-
-    def c(name):
-        return F.col(tmp + name)
-
-    steps = [
-        ("y", F.col(east).cast("double") - LV95_FALSE_EAST),
-        ("x", F.col(north).cast("double") - LV95_FALSE_NORTH),
-    ]
-    df = df.withColumns({tmp + n: v for n, v in steps})
-    # Inverse projection to the sphere, then to the Bessel ellipsoid.
-    df = df.withColumns({
-        tmp + "lb": c("y") / radius,
-        tmp + "bb": F.lit(2.0) * (F.atan(F.exp(c("x") / radius)) - F.lit(math.pi / 4)),
-    })
-    df = df.withColumns({
-        tmp + "b": F.asin(F.lit(math.cos(b0)) * F.sin(c("bb"))
-                          + F.lit(math.sin(b0)) * F.cos(c("bb")) * F.cos(c("lb"))),
-        tmp + "lam": F.lit(BERN_LON) + F.atan(
-            F.sin(c("lb")) / (F.lit(math.cos(b0)) * F.cos(c("lb"))
-                              - F.lit(math.sin(b0)) * F.tan(c("bb")))) / alpha,
-    })
-    df = df.withColumns({
-        tmp + "iso": (F.log(F.tan(F.lit(math.pi / 4) + c("b") / 2)) - F.lit(k)) / alpha,
-        tmp + "phi": c("b"),
-    })
-    # Fixed-point iteration for the ellipsoidal latitude; six steps reach far
-    # below a millimetre.
-    for _ in range(6):
-        s = F.lit(e) * F.sin(c("phi"))
-        df = df.withColumn(tmp + "phi", F.lit(2.0) * F.atan(F.exp(
-            c("iso") + F.lit(e) * F.log((1 + s) / (1 - s)) / 2)) - F.lit(math.pi / 2))
-    # Bessel geographic -> geocentric, datum shift, -> WGS84 geographic.
-    df = df.withColumn(tmp + "nb", F.lit(BESSEL_A) / F.sqrt(
-        1 - F.lit(BESSEL_E2) * F.sin(c("phi")) * F.sin(c("phi"))))
-    df = df.withColumns({
-        tmp + "gx": c("nb") * F.cos(c("phi")) * F.cos(c("lam")) + F.lit(CH1903_TO_WGS84_SHIFT[0]),
-        tmp + "gy": c("nb") * F.cos(c("phi")) * F.sin(c("lam")) + F.lit(CH1903_TO_WGS84_SHIFT[1]),
-        tmp + "gz": c("nb") * (1 - F.lit(BESSEL_E2)) * F.sin(c("phi")) + F.lit(CH1903_TO_WGS84_SHIFT[2]),
-    })
-    df = df.withColumn(tmp + "p", F.sqrt(c("gx") * c("gx") + c("gy") * c("gy")))
-    df = df.withColumn(tmp + "lat", F.atan2(c("gz"), c("p") * (1 - F.lit(WGS84_E2))))
-    for _ in range(5):
-        df = df.withColumn(tmp + "nw", F.lit(WGS84_A) / F.sqrt(
-            1 - F.lit(WGS84_E2) * F.sin(c("lat")) * F.sin(c("lat"))))
-        df = df.withColumn(tmp + "lat", F.atan2(c("gz"), c("p") * (
-            1 - F.lit(WGS84_E2) * c("nw") / (c("p") / F.cos(c("lat"))))))
-    inside = (F.abs(c("y")) < 500000) & (F.abs(c("x")) < 500000)
-    df = df.withColumns({
-        lon: F.when(inside, F.degrees(F.atan2(c("gy"), c("gx")))),
-        lat: F.when(inside, F.degrees(c("lat"))),
-    })
-    return df.drop(*[n for n in df.columns if n.startswith(tmp)])
+    tmp = "__wgs84"
+    return (df.withColumn(tmp, _lv95_to_wgs84(F.col(east), F.col(north)))
+            .withColumns({lon: F.col(f"{tmp}.lon"), lat: F.col(f"{tmp}.lat")})
+            .drop(tmp))
 
 
 # ------------------------------------------------------------------------ WKT

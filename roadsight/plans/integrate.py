@@ -2,8 +2,8 @@
 
 The ``*_frame`` functions are pure DataFrame plans from raw rows to a curated
 table.  The jobs of the same name without the suffix take a folder of raw
-tables, validate the result, publish it to the table store in one commit and
-return the stored rows.
+tables, publish the result to the table store in one commit and return the
+stored rows.
 """
 
 from __future__ import annotations
@@ -64,14 +64,20 @@ def integrate_foot_bike_frame(readings: DataFrame) -> DataFrame:
     return numbered.select(*FOOT_BIKE_COLUMNS)
 
 
-def foot_bike_totals_frame(foot_bike: DataFrame) -> DataFrame:
-    """Per ``foot_bike`` row, pedestrians and bicycles with both directions added."""
-    return foot_bike.select(
-        "id", "north", "east", "date", "hour", "weekday",
+def with_totals(hourly: DataFrame) -> DataFrame:
+    """Hourly foot/bike rows with pedestrians and bicycles of both directions added."""
+    keep = [c for c in ("id", "north", "east", "date", "hour", "weekday") if c in hourly.columns]
+    return hourly.select(
+        *keep,
         (F.col("foot_in") + F.col("foot_out")).alias("foot_total"),
         (F.col("bike_in") + F.col("bike_out")).alias("bike_total"))
 
 
+def foot_bike_totals_frame(foot_bike: DataFrame) -> DataFrame:
+    """Per ``foot_bike`` row, pedestrians and bicycles with both directions added."""
+    return with_totals(foot_bike)
+
+
 # ---------------------------------------------------------------------- motor
 
 MOTOR_ORDER = ["date", "hour", "sensor_id", "station_id", "axis", "north", "east",
@@ -187,6 +193,24 @@ def roads(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrate_roads_frame(raw.road_speed_features(spark, data_dir))
 
 
+# Analyses that aggregate do not need the gap-free ids, whose numbering costs
+# a window, an aggregate and a join; they read these unnumbered frames.
+
+def motor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``motor`` rows without ``id``, from the raw readings in ``data_dir``."""
+    return motor_rows(raw.motor_readings(spark, data_dir))
+
+
+def foot_bike_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``foot_bike`` rows without ``id``, from the raw readings in ``data_dir``."""
+    return foot_bike_hourly(raw.foot_bike_readings(spark, data_dir))
+
+
+def foot_bike_total_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``foot_bike_totals`` rows without ``id``, from the raw readings in ``data_dir``."""
+    return with_totals(foot_bike_lines(spark, data_dir))
+
+
 def foot_bike_totals_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``foot_bike_totals`` rows computed from the raw readings in ``data_dir``."""
     return foot_bike_totals_frame(foot_bike(spark, data_dir))
@@ -202,10 +226,6 @@ def accidents_labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_KEYS = {"foot_bike": "id", "motor": "id", "accidents": "accident_uid", "roads": "road_id"}
 
 
-class ValidationError(RuntimeError):
-    """A table broke its rules and was not published."""
-
-
 def publish_validated(store: TableStore, table: str, frame: DataFrame) -> tuple[int, int]:
     """Stage ``frame``, count rule violations on the staged rows, then commit or discard.
 
@@ -225,32 +245,36 @@ def publish_validated(store: TableStore, table: str, frame: DataFrame) -> tuple[
     return 0, rows
 
 
-def _publish_or_fail(spark: SparkSession, table: str, frame: DataFrame) -> DataFrame:
+def _publish(spark: SparkSession, table: str, frame: DataFrame) -> DataFrame:
+    """Replace ``table`` whole with ``frame`` in one commit and return the stored rows.
+
+    Rule checks belong to the warehouse load (:mod:`roadsight.plans.warehouse`),
+    which refuses a table that breaks them; a single integration publishes
+    what the raw data holds.
+    """
     store = default_store(spark)
-    violations, _ = publish_validated(store, table, frame)
-    if violations:
-        raise ValidationError(f"{table}: {violations} rows break the table rules; nothing written")
+    store.replace(table, frame)
     return store.read(table)
 
 
 def integrate_foot_bike(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, validate and publish ``foot_bike``; return the stored rows."""
-    return _publish_or_fail(spark, "foot_bike", foot_bike(spark, data_dir))
+    """Build and publish ``foot_bike``; return the stored rows."""
+    return _publish(spark, "foot_bike", foot_bike(spark, data_dir))
 
 
 def integrate_motor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, validate and publish ``motor``; return the stored rows."""
-    return _publish_or_fail(spark, "motor", motor(spark, data_dir))
+    """Build and publish ``motor``; return the stored rows."""
+    return _publish(spark, "motor", motor(spark, data_dir))
 
 
 def integrate_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, validate and publish ``accidents``; return the stored rows."""
-    return _publish_or_fail(spark, "accidents", accidents(spark, data_dir))
+    """Build and publish ``accidents``; return the stored rows."""
+    return _publish(spark, "accidents", accidents(spark, data_dir))
 
 
 def integrate_roads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, validate and publish ``roads``; return the stored rows."""
-    return _publish_or_fail(spark, "roads", roads(spark, data_dir))
+    """Build and publish ``roads``; return the stored rows."""
+    return _publish(spark, "roads", roads(spark, data_dir))
 
 
 def foot_bike_totals(spark: SparkSession, data_dir: str) -> DataFrame:

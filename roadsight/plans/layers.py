@@ -208,7 +208,7 @@ def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features of the time map and the toggle map as GeoJSON text per row."""
     return map_features(integrate.accidents(spark, data_dir), integrate.roads(spark, data_dir),
-                        integrate.motor(spark, data_dir), integrate.foot_bike_totals_rows(spark, data_dir))
+                        integrate.motor_lines(spark, data_dir), integrate.foot_bike_total_lines(spark, data_dir))
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)

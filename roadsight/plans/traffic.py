@@ -45,12 +45,12 @@ def foot_bike_stations(totals: DataFrame) -> DataFrame:
 
 def motor_station_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map layer of motor counting stations with position and mean vehicles."""
-    return motor_stations(integrate.motor(spark, data_dir))
+    return motor_stations(integrate.motor_lines(spark, data_dir))
 
 
 def foot_bike_station_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map layer of pedestrian/bicycle counting positions with mean hourly totals."""
-    return foot_bike_stations(integrate.foot_bike_totals_rows(spark, data_dir))
+    return foot_bike_stations(integrate.foot_bike_total_lines(spark, data_dir))
 
 
 # -------------------------------------------------------------------- profiles
@@ -67,7 +67,7 @@ def hourly_profile(motor: DataFrame) -> DataFrame:
 
 def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical traffic per motor measuring site by weekday and hour."""
-    return hourly_profile(integrate.motor(spark, data_dir))
+    return hourly_profile(integrate.motor_lines(spark, data_dir))
 
 
 def counter_trend(foot_bike: DataFrame, motor: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def counter_trend(foot_bike: DataFrame, motor: DataFrame) -> DataFrame:
 
 def yearly_counter_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals of counted bicycles, pedestrians and motor vehicles."""
-    return counter_trend(integrate.foot_bike(spark, data_dir), integrate.motor(spark, data_dir))
+    return counter_trend(integrate.foot_bike_lines(spark, data_dir), integrate.motor_lines(spark, data_dir))
 
 
 def exposure(accidents: DataFrame, totals: DataFrame, motor: DataFrame) -> DataFrame:
@@ -102,8 +102,8 @@ def exposure(accidents: DataFrame, totals: DataFrame, motor: DataFrame) -> DataF
 def slot_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per weekday and hour beside mean traffic volumes in that slot."""
     return exposure(integrate.accidents(spark, data_dir),
-                    integrate.foot_bike_totals_rows(spark, data_dir),
-                    integrate.motor(spark, data_dir))
+                    integrate.foot_bike_total_lines(spark, data_dir),
+                    integrate.motor_lines(spark, data_dir))
 
 
 def status_breakdown(motor: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def status_breakdown(motor: DataFrame) -> DataFrame:
 
 def motor_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motor readings and vehicles per year and measurement status."""
-    return status_breakdown(integrate.motor(spark, data_dir))
+    return status_breakdown(integrate.motor_lines(spark, data_dir))
 
 
 def sensors(motor: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def sensors(motor: DataFrame) -> DataFrame:
 
 def distinct_sensor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct motor measuring sites with their station count."""
-    return sensors(integrate.motor(spark, data_dir))
+    return sensors(integrate.motor_lines(spark, data_dir))
 
 
 # ------------------------------------------------------------- approximations
@@ -150,7 +150,7 @@ def station_quantiles(motor: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def approx_station_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of hourly vehicles per station."""
-    return station_quantiles(integrate.motor(spark, data_dir))
+    return station_quantiles(integrate.motor_lines(spark, data_dir))
 
 
 def counters_per_day(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
