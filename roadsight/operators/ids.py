@@ -16,6 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL, keeping one copy of the keys.
+
+    Spark still plans ``<=>`` keys as a hash or sort-merge equi-join.
+    """
+    renamed = right.select(*[F.col(k).alias(f"__right_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    condition = [left[k].eqNullSafe(renamed[f"__right_{k}"]) for k in keys]
+    return left.join(renamed, condition).drop(*[f"__right_{k}" for k in keys])
+
+
 def _exclusive_offsets(counts: DataFrame, order: Sequence[str], levels: Sequence[Sequence[str]],
                        size_col: str, offset_col: str) -> DataFrame:
     """Add ``offset_col``: total ``size_col`` of all rows before each row in ``order``."""
@@ -29,7 +40,7 @@ def _exclusive_offsets(counts: DataFrame, order: Sequence[str], levels: Sequence
     carried = [c for level in levels[1:] for c in level if c not in coarse]
     coarse_counts = counts.groupBy(*coarse, *dict.fromkeys(carried)).agg(F.sum(size_col).alias(size_col))
     coarse_offsets = _exclusive_offsets(coarse_counts, coarse, levels[1:], size_col, "__coarse_offset")
-    return (counts.join(coarse_offsets.drop(size_col, *dict.fromkeys(carried)), coarse)
+    return (_join_null_safe(counts, coarse_offsets.drop(size_col, *dict.fromkeys(carried)), coarse)
             .withColumn(offset_col, F.col("__coarse_offset") + F.col("__local_offset"))
             .drop("__coarse_offset", "__local_offset"))
 
@@ -53,6 +64,6 @@ def with_sequential_id(df: DataFrame, order: Sequence[str | Column], buckets: Se
     carried = [c for level in buckets[1:] for c in level if c not in finest]
     sizes = df.groupBy(*finest, *dict.fromkeys(carried)).agg(F.count(F.lit(1)).alias("__size"))
     offsets = _exclusive_offsets(sizes, finest, [list(b) for b in buckets[1:]], "__size", "__offset")
-    return (numbered.join(offsets.drop("__size", *dict.fromkeys(carried)), finest)
+    return (_join_null_safe(numbered, offsets.drop("__size", *dict.fromkeys(carried)), finest)
             .withColumn(id_col, (F.col("__offset") + F.col("__pos")).cast("bigint"))
             .drop("__offset", "__pos"))
