@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadsight.session import ensure_checkpoint_dir
+
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where NULL matches NULL, keeping one copy of the keys.
@@ -46,7 +48,7 @@ def _exclusive_offsets(counts: DataFrame, order: Sequence[str], levels: Sequence
 
 
 def with_sequential_id(df: DataFrame, order: Sequence[str | Column], buckets: Sequence[Sequence[str]],
-                       id_col: str = "id") -> DataFrame:
+                       id_col: str = "id", materialize: bool = True) -> DataFrame:
     """Number rows 1..n without gaps in ascending ``order``.
 
     ``buckets`` lists column groups from fine to coarse; each must be a prefix
@@ -55,7 +57,16 @@ def with_sequential_id(df: DataFrame, order: Sequence[str | Column], buckets: Se
     bounded; the last level is summarised in one partition, so it should have
     few distinct values.  Ties in ``order`` are numbered in an arbitrary but
     fixed order.  NULLs sort last, as in SQL databases' default ascending order.
+
+    The numbering reads ``df`` three times (rows, bucket sizes, offsets), and
+    column pruning makes the three plans differ, so Spark cannot share their
+    scans.  With ``materialize`` the input is checkpointed once to the
+    session's reliable checkpoint folder and the three reads scan that copy;
+    the plan that produced it (raw scans, dedup, rollups) runs once.
     """
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     finest = list(buckets[0])
     within = Window.partitionBy(*finest).orderBy(
         *[F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order])

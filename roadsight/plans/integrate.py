@@ -167,7 +167,8 @@ def integrate_roads_frame(features: DataFrame) -> DataFrame:
         F.col("umgesetzt_datum").alias("implemented_at"),
         road_geometry(F.col("geometry")).alias("geometry"),
     ).withColumn("__block", F.floor(F.col("objectid") / 4096))
-    numbered = with_sequential_id(typed, ["objectid"], [["__block"]], id_col="road_id")
+    # One cheap scan without a shuffle: reading it again costs less than a checkpoint.
+    numbered = with_sequential_id(typed, ["objectid"], [["__block"]], id_col="road_id", materialize=False)
     return numbered.select(*ROAD_COLUMNS)
 
 
