@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import random
 
+import numpy as np
 import pytest
 
 from conftest import sf_dir
@@ -69,8 +69,16 @@ def test_hotspots_match_union_find(spark, folder):
     d = sf_dir("0.001").replace("sf0.001", folder)
     acc = [r for r in integrate.accidents(spark, d).select("accident_uid", "year", "east", "north").collect()
            if r.east is not None and r.north is not None]
-    edges = [(a.accident_uid, b.accident_uid) for i, a in enumerate(acc) for b in acc[i + 1:]
-             if math.hypot(a.east - b.east, a.north - b.north) <= 25.0]
+    east = np.array([a.east for a in acc], dtype="float64")
+    north = np.array([a.north for a in acc], dtype="float64")
+    edges = []
+    # Every pair within 25 m, compared in blocks of rows.
+    for start in range(0, len(acc), 512):
+        dist = np.hypot(east[start:start + 512, None] - east[None, :],
+                        north[start:start + 512, None] - north[None, :])
+        for i, j in zip(*np.nonzero(dist <= 25.0)):
+            if start + i < j:
+                edges.append((acc[start + i].accident_uid, acc[j].accident_uid))
     comp = _union_find([a.accident_uid for a in acc], edges)
     members = {}
     for a in acc:
