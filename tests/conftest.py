@@ -97,3 +97,21 @@ def assert_same_rows(df, con, sql):
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert g == e, (g, e)
+
+
+def assert_same_rows_in_duckdb(df, con, sql):
+    """Like :func:`assert_same_rows`, for large results: Spark writes its rows and
+    DuckDB compares both multisets with EXCEPT ALL, doubles rounded to 6 places."""
+    from pyspark.sql import types as T
+    folder = tempfile.mkdtemp(prefix="roadsight-rows-")
+    df.write.mode("overwrite").parquet(folder + "/rows")
+    names = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    assert df.columns == names
+    cols = ", ".join(f"round({f.name}, 6) AS {f.name}" if isinstance(f.dataType, T.DoubleType) else f.name
+                     for f in df.schema.fields)
+    got = f"SELECT {cols} FROM read_parquet('{folder}/rows/*.parquet')"
+    expected = f"SELECT {cols} FROM ({sql})"
+    counts = con.execute(f"""SELECT (SELECT count(*) FROM ({got})), (SELECT count(*) FROM ({expected})),
+                                    (SELECT count(*) FROM ({got} EXCEPT ALL {expected})),
+                                    (SELECT count(*) FROM ({expected} EXCEPT ALL {got}))""").fetchone()
+    assert counts[0] == counts[1] and counts[2] == 0 and counts[3] == 0, counts

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, sf_dir
+from conftest import assert_same_rows, assert_same_rows_in_duckdb, duck, sf_dir
 from roadsight.plans import checks, contemporaneous, integrate, layers
 from roadsight.sources import manifests
 
@@ -29,7 +29,9 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, job, sql, folder):
     d = sf_dir("0.001").replace("sf0.001", folder)
-    assert_same_rows(job(spark, d), duck(d), sql)
+    # The full three-way join has millions of rows on the odd tables.
+    compare = assert_same_rows_in_duckdb if job is contemporaneous.contemporaneous_join else assert_same_rows
+    compare(job(spark, d), duck(d), sql)
 
 
 def test_summary_matches_sql_at_larger_scale(spark):
