@@ -1,0 +1,22 @@
+"""Helpers for the tests of the text operators."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+@pytest.fixture
+def documents(spark):
+    """Build a small documents table from (doc_id, text) pairs."""
+    def build(pairs):
+        return spark.createDataFrame([(i, t, None, None, None) for i, t in pairs], DOCUMENTS)
+    return build
+
+
+@pytest.fixture
+def small_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
