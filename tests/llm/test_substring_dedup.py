@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+from llm_tables import documents
+
 from roadsight.llm import substring_dedup
 from roadsight.llm.substring_dedup import cut_repeats
 
@@ -43,11 +45,11 @@ def rows_with_copies():
     return rows
 
 
-def test_equals_brute_force(documents, monkeypatch):
+def test_equals_brute_force(spark, monkeypatch):
     rows = rows_with_copies()
     for limit in (10_000, 3):
         monkeypatch.setattr(substring_dedup, "GROUP_ROWS", limit)
-        got = cut_repeats(documents(rows)).select("id", "n_words", "n_removed", "kept_sha256").collect()
+        got = cut_repeats(documents(spark, rows)).select("id", "n_words", "n_removed", "kept_sha256").collect()
         assert sorted(map(tuple, got), key=repr) == by_hand(rows, 35)
 
 
