@@ -23,6 +23,8 @@ SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.arange(256) >= 128
+_LETTER[65:91] = _LETTER[97:123] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -54,34 +56,37 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each piece hold about SLICE_BYTES."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each piece hold about ``size`` bytes."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, at = utf8(batch.column(column))
         begin = 0
         while begin < batch.num_rows:
-            end = max(begin + 1, int(np.searchsorted(at, at[begin] + SLICE_BYTES, "right")) - 1)
+            end = max(begin + 1, int(np.searchsorted(at, at[begin] + size, "right")) - 1)
             yield batch.slice(begin, end - begin)
             begin = end
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Split every text of a column into words; ``lower`` lower-cases A to Z."""
+def split_words(column: pa.Array, lower: bool = False, letters: bool = False) -> Words:
+    """Split every text of a column into words.
+
+    ``lower`` lower-cases A to Z; ``letters`` also ends words at digits and ASCII punctuation.
+    """
     data, at = utf8(column)
     if lower:
         data = _LOWER[data]
-    solid = ~_SPACE[data]
+    solid = _LETTER[data] if letters else ~_SPACE[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     edge = at[:-1][at[:-1] < len(data)]
     begins[edge] = solid[edge]
     before = np.concatenate(([0], np.cumsum(begins)))
-    letters = data[solid]
+    inside = data[solid]
     word = before[1:][solid] - 1
-    out = np.full(len(letters) + int(before[-1]), 32, np.uint8)
-    out[np.arange(len(letters)) + word] = letters
+    out = np.full(len(inside) + int(before[-1]), 32, np.uint8)
+    out[np.arange(len(inside)) + word] = inside
     length = np.bincount(word, minlength=int(before[-1])).astype(np.int64)
     end = np.cumsum(length + 1) - 1
     return Words(out, end - length, end, before[at])
@@ -100,14 +105,27 @@ def _powers(count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _terms(words: Words) -> np.ndarray:
+    """What each byte adds to the hash of its word."""
+    length = words.end - words.start + 1
+    place = np.arange(len(words.data)) - np.repeat(words.start, length)
+    return (words.data.astype(np.uint64) + np.uint64(1)) * _powers(int(length.max()))[place]
+
+
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of every word."""
+    return mix(np.add.reduceat(_terms(words), words.start)) if len(words.start) else np.zeros(0, np.uint64)
+
+
+def prefix_hashes(words: Words, lengths: range) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first bytes of words, for each length a word has: number of the word and hash."""
     if not len(words.start):
-        return np.zeros(0, np.uint64)
-    length = words.end - words.start + 1
-    place = np.arange(len(words.data)) - np.repeat(words.start, length)
-    return mix(np.add.reduceat((words.data.astype(np.uint64) + np.uint64(1)) * _powers(int(length.max()))[place],
-                               words.start))
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_terms(words))))
+    size = words.end - words.start
+    long = [np.flatnonzero(size >= length) for length in lengths]
+    return np.concatenate(long), mix(np.concatenate(
+        [sums[words.start[at] + length] - sums[words.start[at]] for at, length in zip(long, lengths)]))
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
