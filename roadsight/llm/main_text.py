@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -69,6 +70,11 @@ def vary(page: list[Block], labels: list[bool], pick: np.random.Generator) -> tu
     return [b for b, _ in out], [x for _, x in out]
 
 
+@lru_cache(maxsize=1 << 16)
+def _bucket(word: str) -> int:
+    return crc32(word.encode("utf-8", "replace")) % WORDS
+
+
 def vectors(page: list[Block]) -> np.ndarray:
     """One row for each block: hashed path, hashed words, length and share of links."""
     out = np.zeros((len(page), PATH + WORDS + 3), np.float32)
@@ -76,7 +82,7 @@ def vectors(page: list[Block]) -> np.ndarray:
         for name in block.path:
             row[crc32(name.encode()) % PATH] = 1
         words = block.text.split()
-        row[PATH:PATH + WORDS] = np.bincount([crc32(w.encode("utf-8", "replace")) % WORDS for w in words], minlength=WORDS) / len(words)
+        row[PATH:PATH + WORDS] = np.bincount(list(map(_bucket, words)), minlength=WORDS) / len(words)
         row[-3:] = min(len(words), 100) / 100, block.linked, 1
     return out
 
@@ -100,7 +106,7 @@ def _read(x: np.ndarray, w: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, list
     states, memory = [], []
     for t in range(x.shape[1]):
         z = gates[:, t] + h @ u
-        i, f, o = (_sigmoid(z[:, n * HIDDEN:(n + 1) * HIDDEN]) for n in range(3))
+        i, f, o = np.split(_sigmoid(z[:, :3 * HIDDEN]), 3, axis=1)
         g = np.tanh(z[:, 3 * HIDDEN:])
         new = f * c + i * g
         memory.append((i, f, o, g, c, new, h))

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from roadsight.llm.text import keyed, mix, slices, utf8
 
 MODEL_FILE = "piece_bpe_32k.model"
-SLICE = 3 << 20
+SLICE = 3 << 19
 _STEP = np.uint64(0x100000001B3)
 
 
@@ -101,10 +101,10 @@ class Lattice(NamedTuple):
 def build_lattice(data: np.ndarray, end: np.ndarray, vocabulary: Vocabulary) -> Lattice:
     """All pieces at every byte; ``end`` is where the word of each byte ends."""
     value = np.zeros(len(data), np.uint64)
-    left = end - np.arange(len(data))
+    left = (end - np.arange(len(data))).astype(np.int32)
     found = []
     for length in range(1, max(vocabulary.by_length) + 1):
-        inside = np.flatnonzero(left >= length) if length == 1 else inside[left[inside] >= length]
+        inside = np.arange(len(data), dtype=np.int32) if length == 1 else inside[left[inside] >= length]
         if not len(inside):
             break
         value[inside] = _hash(data[inside + length - 1].astype(np.uint64), value[inside])
@@ -120,7 +120,7 @@ def build_lattice(data: np.ndarray, end: np.ndarray, vocabulary: Vocabulary) ->
             hit = hashes[np.clip(place, 0, len(hashes) - 1)] == now
             if side == "right":
                 hit &= place != np.searchsorted(hashes, now, "left")
-            found.append((at[hit], number[place[hit]], np.full(int(hit.sum()), length)))
+            found.append((at[hit], number[place[hit]].astype(np.int32), np.full(int(hit.sum()), length, np.int32)))
     start, piece, length = (np.concatenate(c) for c in zip(*found))
     order = np.argsort(start, kind="stable")
     start, piece, length = start[order], piece[order], length[order]
@@ -228,19 +228,21 @@ def top_k(lattice: Lattice, draws: list[Path], end: np.ndarray, k: int, seed: in
         at = int(parent.rest.argmax())
         place = int(parent.path.place[at])
         barred = parent.barred.setdefault(at, [int(parent.path.arc[at])])
-        open_arcs = np.setdiff1d(np.arange(lattice.first[place], lattice.first[place + 1]), barred)
+        open_arcs = np.array([a for a in range(lattice.first[place], lattice.first[place + 1]) if a not in barred])
         chance = np.cumsum(np.exp(lattice.log_share[open_arcs]))
         arc = int(open_arcs[min(np.searchsorted(chance, pick.random() * chance[-1]), len(open_arcs) - 1)])
         barred = [*barred, arc]
         parent.rest[at] = -np.inf
         word = int(np.searchsorted(parent.path.first, at, "right")) - 1
-        after = np.array([place + lattice.length[arc]])
-        left = after < end[word]
-        tail = draw(lattice, after[left], end[word:word + 1][left], pick.integers(2**63, size=1, dtype=np.uint64)[left])
-        begin = at + 1 + len(tail.arc)
+        arcs, places = [arc], [place]
+        while (after := places[-1] + int(lattice.length[arcs[-1]])) < end[word]:
+            arc = int(np.searchsorted(lattice.chance, after + pick.random(), "right"))
+            arcs.append(min(max(arc, int(lattice.first[after])), int(lattice.first[after + 1]) - 1))
+            places.append(after)
+        begin = at + len(arcs)
         later = fresh.of(word + 1, len(end))
-        path = Path(np.concatenate((parent.path.arc[:at], [arc], tail.arc, later.arc)),
-                    np.concatenate((parent.path.place[:at], [place], tail.place, later.place)),
+        path = Path(np.concatenate((parent.path.arc[:at], arcs, later.arc)),
+                    np.concatenate((parent.path.place[:at], places, later.place)),
                     np.concatenate((parent.path.first[:word + 1], later.first + begin)))
         found.append(_found(lattice, path, at, barred, best[0], pick))
     out = []
