@@ -19,6 +19,10 @@ def _count(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
+#: Bars of the animated weekday chart, in the order it shows them.
+CHART_WEEKDAYS = ["Saturday", "Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday"]
+
+
 # ---------------------------------------------------------------- frame level
 
 def by_year(accidents: DataFrame) -> DataFrame:
@@ -36,6 +40,17 @@ def by_hour(accidents: DataFrame) -> DataFrame:
     return _count(accidents, "hour").orderBy("count", F.asc_nulls_last("hour"))
 
 
+def weekday_frames(accidents: DataFrame) -> DataFrame:
+    """Accidents per weekday for each year with accidents; all seven weekdays, then any other text."""
+    order = F.coalesce(*[F.when(F.col("weekday") == d, i) for i, d in enumerate(CHART_WEEKDAYS, 1)], F.lit(8))
+    counted = accidents.groupBy("year", "weekday").agg(F.count(F.lit(1)).alias("accidents"))
+    bars = counted.select("year").distinct().select(
+        "year", F.explode(F.array(*map(F.lit, CHART_WEEKDAYS))).alias("weekday"), F.lit(0).cast("long").alias("accidents"))
+    return (counted.unionByName(bars).groupBy("year", "weekday").agg(F.sum("accidents").alias("accidents"))
+            .select("year", "weekday", order.alias("weekday_order"), "accidents")
+            .orderBy(F.asc_nulls_last("year"), "weekday_order", "weekday"))
+
+
 def by_year_weekday(accidents: DataFrame) -> DataFrame:
     """Accidents per year and weekday with the chart rank of the weekday."""
     return (_count(accidents, "year", "weekday")
@@ -110,6 +125,11 @@ def accidents_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_hour(integrate.accidents(spark, data_dir))
 
 
+def weekday_year_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per weekday for each year's frame of the animated chart, empty bars kept."""
+    return weekday_frames(integrate.accidents(spark, data_dir))
+
+
 def accidents_by_year_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per year and weekday for a weekday-by-year chart."""
     return by_year_weekday(integrate.accidents(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadsight.functions.geo import with_wgs84
 from roadsight.functions.labels import average_label, round_half_even
-from roadsight.functions.time import text_date, text_timestamp
+from roadsight.functions.time import text_date, text_hour, text_timestamp
 from roadsight.operators.dedup import duplicate_report as duplicate_counts
 from roadsight.plans import integrate
 from roadsight.sources import raw
@@ -166,6 +166,27 @@ def approx_counters_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters_per_day(raw.foot_bike_readings(spark, data_dir))
 
 
+# -------------------------------------------------------------- daily traffic
+
+def daily_traffic(readings: DataFrame) -> DataFrame:
+    """Per site and year: mean traffic of days on which all 24 hours have a value."""
+    lines = readings.select(F.col("msid").alias("sensor_id"), text_date(F.col("messung_dat_zeit")).alias("date"),
+                            text_hour(F.col("messung_dat_zeit")).alias("hour"), "anz_fahrzeuge")
+    hours = lines.groupBy("sensor_id", "date", "hour").agg(F.max("anz_fahrzeuge").alias("vehicles"))
+    days = hours.groupBy("sensor_id", "date").agg(
+        F.when(F.count("vehicles") == 24, F.sum("vehicles")).alias("vehicles"))
+    weekend = F.weekday("date") >= 5
+    return days.groupBy("sensor_id", F.year("date").alias("year")).agg(
+        F.count("vehicles").alias("complete_days"), F.avg("vehicles").alias("mean_daily"),
+        F.avg(F.when(~weekend, F.col("vehicles"))).alias("mean_workday"),
+        F.avg(F.when(weekend, F.col("vehicles"))).alias("mean_weekend"))
+
+
+def average_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily motor traffic per measuring site and year, on workdays and weekends."""
+    return daily_traffic(raw.motor_readings(spark, data_dir))
+
+
 # ------------------------------------------------------------------- coverage
 
 def coverage(readings: DataFrame) -> DataFrame:
@@ -174,7 +195,10 @@ def coverage(readings: DataFrame) -> DataFrame:
     per_counter = times.groupBy("fk_zaehler").agg(
         F.min("t").alias("first_reading"), F.max("t").alias("last_reading"),
         F.count_distinct("t").alias("readings"), F.count_distinct("source_file").alias("files"))
-    minutes = F.timestamp_diff("MINUTE", F.col("first_reading"), F.col("last_reading"))
+    # Counted from dates and clock fields: a difference of timestamps would skip
+    # hours that the session's time zone does not have.
+    clock = lambda t: F.hour(t) * 60 + F.minute(t)
+    minutes = F.datediff("last_reading", "first_reading") * 1440 + clock("last_reading") - clock("first_reading")
     expected = (F.floor(minutes / 15) + 1).cast("bigint")
     return per_counter.select(
         "fk_zaehler", "first_reading", "last_reading", "readings",

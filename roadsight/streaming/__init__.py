@@ -1,8 +1,7 @@
 """Structured Streaming versions of the integration jobs.
 
 Yearly counter files and accident releases arrive as files in a landing
-folder.  Each stream keeps its progress in a checkpoint under the session's
-checkpoint folder and writes through the table store, tagging every commit
-with the micro-batch id; a batch replayed after a restart finds its commit
-and is skipped, so every file counts exactly once.
+folder.  A stream keeps its progress in one folder and resumes there after a stop.  Counter tables also keep the raw lines they have taken in, in the same
+commit as the rows made from them: however a file is split into batches, and
+whatever is read again after a restart, each line counts once.
 """

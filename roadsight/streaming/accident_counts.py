@@ -3,22 +3,21 @@
 The counts are a streaming aggregation: Spark keeps one state row per (year,
 month) in its state store, so the state stays as small as the number of
 months however many accidents arrive, and no accident is dropped for being
-late.  Each batch publishes the complete, small result table.
+late.  Each batch publishes the complete, small result table, so a replayed batch
+changes nothing.  State and stored counts belong together, so a
+table has one landing folder, and Spark refuses to go on from another one.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadsight import schemas
 from roadsight.functions.flags import flag_is_true
-from roadsight.session import checkpoint_root
 from roadsight.sources.store import TableStore
-from roadsight.streaming.common import file_stream, last_batch, run_to_end
+from roadsight.streaming.common import file_stream, progress_folder, run_to_end
 
 
 def monthly_counts(features: DataFrame) -> DataFrame:
@@ -30,21 +29,14 @@ def monthly_counts(features: DataFrame) -> DataFrame:
         F.count_if(flag_is_true(F.col("accident_involving_bicycle"))).alias("bicycle"))
 
 
-def publish_batch(store: TableStore, table: str, result: DataFrame, batch_id: int) -> None:
-    """Replace the stored counts with the batch's complete result; skip a replayed batch."""
-    if batch_id <= last_batch(store, table):
-        return
-    store.replace(table, result, batch_id=batch_id)
-
-
 def start(spark: SparkSession, landing_folder: str, store: TableStore, table: str = "accident_counts_by_month",
           checkpoint: str | None = None, fmt: str = "parquet", files_per_batch: int = 1) -> StreamingQuery:
     """Start the stream; progress and state are kept in ``checkpoint``."""
-    checkpoint = checkpoint or f"{checkpoint_root(spark)}/streams/{table}-{uuid.uuid4().hex}"
+    checkpoint = checkpoint or progress_folder(spark, store, table)
     features = file_stream(spark, landing_folder, schemas.ACCIDENT_FEATURES, fmt, files_per_batch)
     return (monthly_counts(features).writeStream.outputMode("complete")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: publish_batch(store, table, df, batch_id))
+            .foreachBatch(lambda df, _: store.replace(table, df))
             .trigger(availableNow=True).start())
 
 

@@ -2,29 +2,50 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from roadsight.session import checkpoint_root
 from roadsight.sources.store import TableStore
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet",
                 files_per_batch: int = 1, **options) -> DataFrame:
-    """Stream the files of a landing folder, oldest first, ``files_per_batch`` per batch.
-
-    A file is always read whole within one micro-batch, so rules that hold
-    within a file (such as dropping copies of a line) can run per batch.
-    """
+    """Stream the files of a landing folder, oldest first, ``files_per_batch`` per batch."""
     return (spark.readStream.schema(schema).format(fmt)
             .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
             .options(**options).load(folder))
 
 
-def last_batch(store: TableStore, table: str) -> int:
-    """Id of the last micro-batch committed to ``table``; -1 when none."""
-    entry = store.latest(table)
-    return int(entry.get("batch_id", -1)) if entry else -1
+def progress_folder(spark: SparkSession, store: TableStore, table: str, landing_folder: str = "") -> str:
+    """Where a stream keeps its progress: the same after every restart, one for each table and landing folder."""
+    return f"{checkpoint_root(spark)}/streams/{table}-{crc32(f'{store.root} {landing_folder}'.encode()):08x}"
+
+
+def stage_new_lines(store: TableStore, table: str, batch: DataFrame) -> str | None:
+    """Stage the lines of a batch that ``table`` has not taken in yet; None if there are none.
+
+    Lines equal in every column, their source file included, count once however
+    they are spread over batches, so a batch that is replayed adds nothing.  The
+    caller commits the folder among the table's ``line_paths``.
+    """
+    lines, seen = batch.distinct(), line_paths(store, table)
+    if seen:
+        files = batch.select("source_file").distinct()
+        lines = lines.subtract(store.read_paths(seen, batch.schema).join(files, "source_file", "left_semi").select(batch.columns))
+    path = store.stage(table, lines)
+    if store.read_paths([path], batch.schema).isEmpty():
+        store.discard(path)
+        return None
+    return path
+
+
+def line_paths(store: TableStore, table: str) -> list[str]:
+    """Folders with the raw lines that the table's newest commit has taken in."""
+    return (store.latest(table) or {}).get("line_paths", [])
 
 
 def run_to_end(query: StreamingQuery) -> None:
