@@ -37,11 +37,9 @@ _STEP = np.uint64(0x100000001B3)
 
 
 class Vocabulary(NamedTuple):
-    """Pieces as bytes (``data`` from ``start`` to ``start + size`` by id), and by length the sorted hashes."""
+    """What each piece spells, and by length the sorted hashes of the pieces."""
 
-    data: np.ndarray
-    start: np.ndarray
-    size: np.ndarray
+    names: pa.Array
     by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
     log_prob: np.ndarray
 
@@ -82,7 +80,15 @@ def load_vocabulary(model: bytes) -> Vocabulary:
         known = np.zeros(1 << 16, bool)
         known[(value >> np.uint64(48)).astype(np.int64)] = True
         by_length[length] = value, own, known
-    return Vocabulary(np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(size) - size, size, by_length, log_prob)
+    return Vocabulary(pa.array(pieces, pa.binary()), by_length, log_prob)
+
+
+def spell(vocabulary: Vocabulary, tokens: pa.Array, first: np.ndarray) -> list[bytes]:
+    """The bytes of token sequences that lie end to end, without the space that texts begin with."""
+    _, offsets, data = vocabulary.names.take(tokens).buffers()
+    at = np.frombuffer(offsets, np.int32)[first].tolist()
+    data = data.to_pybytes() if data is not None else b""
+    return [data[a + 1:b] for a, b in zip(at, at[1:])]
 
 
 class Lattice(NamedTuple):
@@ -287,12 +293,12 @@ def _encoded(model: bytes, k: int):
                 rows += [(text, rank, *sample) for rank, sample in enumerate(samples, 1)]
             owner, rank, pieces, log_prob, inclusion = zip(*rows)
             bounds = np.concatenate(([0], np.cumsum([len(p) for p in pieces]))).astype(np.int32)
-            take = pa.array(owner)
+            take, tokens = pa.array(owner), pa.array(np.concatenate(pieces).astype(np.int32))
+            exact = [spelt == raw[at[text] + 1:at[text + 1]] for text, spelt in zip(owner, spell(vocabulary, tokens, bounds))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(take), batch.column("crc").take(take), pa.array(rank, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(pieces).astype(np.int32))),
-                 pa.array(log_prob, pa.float64()), pa.array(inclusion, pa.float64())],
-                ["id", "crc", "sample", "tokens", "log_prob", "log_inclusion"])
+                [batch.column("id").take(take), pa.array(rank, pa.int32()), pa.ListArray.from_arrays(pa.array(bounds), tokens),
+                 pa.array(log_prob, pa.float64()), pa.array(inclusion, pa.float64()), pa.array(exact, pa.bool_())],
+                ["id", "sample", "tokens", "log_prob", "log_inclusion", "exact"])
     return task
 
 
@@ -305,15 +311,17 @@ def read_model(path: str | None = None) -> bytes:
 def encode(rows: DataFrame, model: bytes, k: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``k`` distinct sampled segmentations of every row's text.
 
-    Returns ``id``, ``crc`` (of the text), ``sample`` from 1, ``tokens``,
-    ``log_prob`` and ``log_inclusion``, the log probability that the sample of
-    ``k`` holds this segmentation given the best one outside it.  A text with
+    Returns ``id``, ``sample`` from 1, ``tokens``, ``log_prob``,
+    ``log_inclusion``, the log probability that the sample of ``k`` holds this
+    segmentation given the best one outside it, and ``exact``, whether the tokens
+    were decoded and gave the very text.  A text with
     fewer segmentations has fewer rows; a null or empty text has one, without
     tokens.  Rows that agree in key have the same random numbers, and a row
     without a key is seeded by its text.  Other columns are ignored.
     """
-    texts = keyed(rows, key, text).select("id", "_key", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("crc"))
-    return texts.mapInArrow(_encoded(model, k), "id long, crc long, sample int, tokens array<int>, log_prob double, log_inclusion double")
+    texts = keyed(rows, key, text).select("id", "_key", "text")
+    return texts.mapInArrow(_encoded(model, k),
+                            "id long, sample int, tokens array<int>, log_prob double, log_inclusion double, exact boolean")
 
 
 def _decoded(model: bytes, keep: list[str]):
@@ -323,12 +331,8 @@ def _decoded(model: bytes, keep: list[str]):
             for begin in range(0, whole.num_rows, 256):
                 batch = whole.slice(begin, 256)
                 tokens = batch.column("tokens")
-                piece = tokens.flatten().to_numpy()
-                size = vocabulary.size[piece]
-                edge = np.concatenate(([0], np.cumsum(size)))
-                data = vocabulary.data[np.repeat(vocabulary.start[piece] - edge[:-1], size) + np.arange(edge[-1])].tobytes()
-                at = edge[np.concatenate(([0], np.cumsum(tokens.value_lengths().fill_null(0).to_numpy())))].tolist()
-                texts = [data[a + 1:b].decode("utf-8", "replace") for a, b in zip(at, at[1:])]
+                first = np.concatenate(([0], np.cumsum(tokens.value_lengths().fill_null(0).to_numpy())))
+                texts = [text.decode("utf-8", "replace") for text in spell(vocabulary, tokens.flatten(), first)]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(texts, pa.string())], [*keep, "text"])
     return task
 
@@ -342,9 +346,8 @@ def decode(rows: DataFrame, model: bytes) -> DataFrame:
 
 def token_samples(rows: DataFrame, model: bytes) -> DataFrame:
     """Two sampled segmentations of every document, and whether each decodes to the very text."""
-    spelt = decode(encode(rows, model), model)
-    return spelt.select(F.col("id").alias("doc_id"), "sample", F.size("tokens").alias("n_tokens"), "log_prob", "log_inclusion",
-                        (F.crc32("text") == F.col("crc")).alias("exact"), "tokens")
+    return encode(rows, model).select(F.col("id").alias("doc_id"), "sample", F.size("tokens").alias("n_tokens"), "log_prob",
+                                      "log_inclusion", "exact", "tokens")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

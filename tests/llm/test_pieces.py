@@ -6,7 +6,6 @@ from collections import Counter
 from itertools import permutations
 from math import exp
 
-import numpy as np
 from llm_tables import documents
 
 from roadsight.llm.pieces import decode, encode, load_vocabulary, read_model, token_samples
@@ -36,9 +35,8 @@ def test_samples_follow_their_probabilities(spark):
     model, text = read_model(), "no it"
     vocabulary = load_vocabulary(model)
 
-    spelling = {int(n): vocabulary.data[vocabulary.start[n]:vocabulary.start[n] + vocabulary.size[n]].tobytes()
-                for n in np.flatnonzero(vocabulary.size)}
-    inside = {n: piece for n, piece in spelling.items() if piece in b" no" or piece in b" it"}
+    spelling = dict(enumerate(vocabulary.names.to_pylist()))
+    inside = {n: piece for n, piece in spelling.items() if piece and (piece in b" no" or piece in b" it")}
 
     def ways(word):
         return [((n, *rest), vocabulary.log_prob[n] + chance) for n, piece in inside.items() if word.startswith(piece)
