@@ -27,7 +27,6 @@ from roadsight.session import ensure_checkpoint_dir
 
 #: Centroids and the number of lists to read are fitted on this many vectors at most.
 FIT_ROWS = 20_000
-LIST_ROWS = 500
 MOST_LISTS = 1024
 #: Vectors and queries that meet in one task at a time.
 VECTOR_BLOCK, QUERY_BLOCK = 8192, 1024
@@ -62,7 +61,8 @@ def fit_lists(sample: np.ndarray, rows: int, longest: float, k: int, recall: flo
     pick = np.random.default_rng(seed)
     size = sample.shape[1] + 1
     rotation = np.linalg.qr(pick.standard_normal((size, size)))[0].astype(np.float32)
-    count = int(min(MOST_LISTS, max(1, rows // LIST_ROWS), len(sample)))
+    # Every list that is read returns its best, so lists grow with the table as their number does.
+    count = int(min(MOST_LISTS, max(1, rows**0.5 / 5), len(sample)))
     lists = Lists(np.zeros((1, size), np.float32), rotation, longest, 1)
     points = lists.levelled(sample)
     centroids = points[pick.choice(len(points), count, replace=False)].copy()
