@@ -12,6 +12,8 @@ original segment, so results are exact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +95,7 @@ def points_near_segments(points: DataFrame, segments: DataFrame, point_id: str,
 
 
 def nearest_line(points: DataFrame, segments: DataFrame, point_id: str, line_id: str,
-                 cell: float = DEFAULT_CELL, max_levels: int = 24) -> DataFrame:
+                 cell: float = DEFAULT_CELL) -> DataFrame:
     """For every point, the nearest line and its distance; ties go to the smallest line id.
 
     Search runs in rounds over growing grid cells.  In each round a point is
@@ -101,15 +103,21 @@ def nearest_line(points: DataFrame, segments: DataFrame, point_id: str, line_id:
     which holds every segment within one cell width of the point; when the
     best distance found is at most that width, no unseen segment can be
     nearer and the point is settled.  Unsettled points go to the next round
-    with cells four times as wide.  Each round is one hash join; only points
-    without a settled answer take part in the next one.
+    with cells four times as wide, until all are settled.  Each round is one
+    hash join; only points without a settled answer take part in the next one.
+    Points and segments with a coordinate that is not a finite number take no
+    part, and without segments no point has a nearest line.
     """
     ensure_checkpoint_dir(points.sparkSession)
-    pending = points.select(point_id, "px", "py")
-    segs = segments.select(line_id, "x1", "y1", "x2", "y2")
+    finite = lambda *names: reduce(lambda a, b: a & b, [F.abs(n) < float("inf") for n in names])
+    pending = points.select(point_id, "px", "py").where(finite("px", "py"))
+    segs = (segments.select(line_id, "x1", "y1", "x2", "y2").where(finite("x1", "y1", "x2", "y2"))
+            .checkpoint(eager=True))
+    if segs.isEmpty():
+        pending = pending.limit(0)
     settled = None
     size = cell
-    for level in range(max_levels):
+    while True:
         seg_cells = segment_cells(segs, size, 0.0)
         pts = (pending
                .withColumn("__cx0", _cell(F.col("px"), size))

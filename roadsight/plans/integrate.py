@@ -8,8 +8,11 @@ stored rows.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadsight import schemas
 from roadsight.functions.flags import strict_boolean
@@ -18,7 +21,7 @@ from roadsight.functions.time import text_date, text_hour, weekday_name
 from roadsight.operators.dedup import dedup_within_file
 from roadsight.operators.ids import with_sequential_id
 from roadsight.operators.quality import count_rows_breaking_rules
-from roadsight.sources import raw
+from roadsight.sources import files, raw
 from roadsight.sources.store import TableStore, default_store
 
 FOOT_BIKE_COLUMNS = [f.name for f in schemas.FOOT_BIKE.fields]
@@ -104,11 +107,11 @@ def motor_rows(readings: DataFrame) -> DataFrame:
 def integrate_motor_frame(readings: DataFrame) -> DataFrame:
     """The ``motor`` table: one row per distinct line within a file, numbered in time order.
 
-    Ids are numbered within (date, hour, sensor), a handful of rows each, and
+    Ids are numbered within (date, hour), one row per sensor and direction, and
     the offsets roll up per day.
     """
     numbered = with_sequential_id(motor_rows(readings), MOTOR_ORDER,
-                                  [["date", "hour", "sensor_id"], ["date"]])
+                                  [["date", "hour"], ["date"]])
     return numbered.select(*MOTOR_COLUMNS)
 
 
@@ -152,9 +155,9 @@ def road_geometry(geometry: Column) -> Column:
         part, lambda v: F.struct(F.get(v, 0).alias("x"), F.get(v, 1).alias("y"))))
 
 
-def integrate_roads_frame(features: DataFrame) -> DataFrame:
-    """The ``roads`` table: one row per feature, numbered by object id."""
-    typed = features.select(
+def road_rows(features: DataFrame) -> DataFrame:
+    """Typed roads with the publisher's ``objectid``, without the serial id."""
+    return features.select(
         F.col("objectid"),
         F.col("ausnahmen_fahrverbot").alias("ban_exceptions"),
         F.col("fahrverbot_ssv").alias("ban_code"),
@@ -166,9 +169,19 @@ def integrate_roads_frame(features: DataFrame) -> DataFrame:
         F.col("temporegime_technical").alias("regime"),
         F.col("umgesetzt_datum").alias("implemented_at"),
         road_geometry(F.col("geometry")).alias("geometry"),
-    ).withColumn("__block", F.floor(F.col("objectid") / 4096))
+    )
+
+
+def integrate_roads_frame(features: DataFrame) -> DataFrame:
+    """The ``roads`` table: one row per feature, numbered by object id.
+
+    Ids are numbered within blocks of 4096 object ids, and the offsets roll up
+    through groups of 4096 blocks.
+    """
+    typed = (road_rows(features).withColumn("__block", F.floor(F.col("objectid") / 4096))
+             .withColumn("__blocks", F.floor(F.col("objectid") / 4096**2)))
     # One cheap scan without a shuffle: reading it again costs less than a checkpoint.
-    numbered = with_sequential_id(typed, ["objectid"], [["__block"]], id_col="road_id", materialize=False)
+    numbered = with_sequential_id(typed, ["objectid"], [["__block"], ["__blocks"]], id_col="road_id", materialize=False)
     return numbered.select(*ROAD_COLUMNS)
 
 
@@ -197,6 +210,11 @@ def roads(spark: SparkSession, data_dir: str) -> DataFrame:
 # Analyses that aggregate do not need the gap-free ids, whose numbering costs
 # a window, an aggregate and a join; they read these unnumbered frames.
 
+def road_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``roads`` rows whose ``road_id`` is the publisher's unique object id, not the serial number."""
+    return road_rows(raw.road_speed_features(spark, data_dir)).withColumnRenamed("objectid", "road_id")
+
+
 def motor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``motor`` rows without ``id``, from the raw readings in ``data_dir``."""
     return motor_rows(raw.motor_readings(spark, data_dir))
@@ -227,23 +245,40 @@ def accidents_labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_KEYS = {"foot_bike": "id", "motor": "id", "accidents": "accident_uid", "roads": "road_id"}
 
 
-def publish_validated(store: TableStore, table: str, frame: DataFrame) -> tuple[int, int]:
-    """Stage ``frame``, count rule violations on the staged rows, then commit or discard.
+class RuleViolation(ValueError):
+    """Integrated rows break the rules of their table; nothing was written to it."""
+
+
+class Staged(NamedTuple):
+    """Rows of a table that were written aside and checked, but not published."""
+
+    table: str
+    path: str
+    schema: StructType
+    base: int
+    rows: int
+    violations: int
+
+    def settle(self, store: TableStore) -> int:
+        """Publish the rows, or delete them when some break a rule; returns how many are published."""
+        if self.violations:
+            store.discard(self.path)
+            return 0
+        store.commit(self.table, [self.path], self.schema, "replace", expected_version=self.base, rows=self.rows)
+        return self.rows
 
-    Returns (violations, rows written).  The staged rows are read back, so the
-    plan runs once and validation scans compact Parquet.
+
+def stage_checked(store: TableStore, table: str, frame: DataFrame) -> Staged:
+    """Write ``frame`` aside and count the rows that break a rule of its table.
+
+    The written rows are read back, so the plan runs once and the checks scan
+    compact Parquet.
     """
     base = store.version(table)
     path = store.stage(table, frame)
-    staged = store.read_paths([path], frame.schema)
-    violations = count_rows_breaking_rules(
-        staged, TABLE_KEYS[table], schemas.STRING_LIMITS.get(table, {}))
-    if violations:
-        store.discard(path)
-        return violations, 0
-    rows = staged.count()
-    store.commit(table, [path], frame.schema, "replace", expected_version=base, rows=rows)
-    return 0, rows
+    rows = store.read_paths([path], frame.schema)
+    violations = count_rows_breaking_rules(rows, TABLE_KEYS[table], schemas.STRING_LIMITS.get(table, {}))
+    return Staged(table, path, frame.schema, base, rows.count(), violations)
 
 
 def _publish(spark: SparkSession, table: str, frame: DataFrame) -> DataFrame:
@@ -259,8 +294,13 @@ def _publish(spark: SparkSession, table: str, frame: DataFrame) -> DataFrame:
 
 
 def integrate_foot_bike(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and publish ``foot_bike``; return the stored rows."""
-    return _publish(spark, "foot_bike", foot_bike(spark, data_dir))
+    """Build ``foot_bike``, check its hours, weekdays and ids, publish it and return the stored rows."""
+    store = default_store(spark)
+    staged = stage_checked(store, "foot_bike", foot_bike(spark, data_dir))
+    staged.settle(store)
+    if staged.violations:
+        raise RuleViolation(f"foot_bike: {staged.violations} rows break a rule; the table is unchanged")
+    return store.read("foot_bike")
 
 
 def integrate_motor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,6 +318,11 @@ def integrate_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, "roads", roads(spark, data_dir))
 
 
+def load_road_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish ``roads`` from the GeoJSON files in a folder; return the stored rows."""
+    return _publish(spark, "roads", integrate_roads_frame(files.road_feature_files(spark, folder)))
+
+
 def foot_bike_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``foot_bike_totals`` (directions added) and return the stored rows."""
     store = default_store(spark)

@@ -120,7 +120,7 @@ def _point_feature(lon: Column, lat: Column, props: dict) -> Column:
 
 
 def map_features(accidents: DataFrame, roads: DataFrame, motor: DataFrame, totals: DataFrame,
-                 years: tuple[int, int] = DEFAULT_YEARS, tile_degrees: float | None = 0.05) -> DataFrame:
+                 years: tuple[int, int] = DEFAULT_YEARS, zoom: int = 14) -> DataFrame:
     """Every feature of the time map and the toggle map as (map, layer, feature GeoJSON).
 
     Heat points stay one feature per point (weighted on the time map), zone
@@ -139,7 +139,7 @@ def map_features(accidents: DataFrame, roads: DataFrame, motor: DataFrame, total
                .select(F.lit("toggle").alias("map"), "layer",
                        _point_feature(F.col("longitude"), F.col("latitude"), {"year": F.col("year")})
                        .alias("feature")))
-    outlines = zones.outline_features(zones.zone_outlines(roads), tile_degrees)
+    outlines = zones.outline_features(zones.outline_tiles(zones.zone_outlines(roads), zoom))
     outline_rows = outlines.select(F.lit("both").alias("map"), F.concat(F.lit("zone "), F.col("zone")).alias("layer"),
                                    "feature")
     motor_layer = traffic.motor_stations(motor).where(F.col("lon").isNotNull())

@@ -212,7 +212,7 @@ def counter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_year(source_file: Column) -> Column:
     """Year of a counter file: the last run of four digits in its name."""
-    return F.regexp_extract(source_file, r".*([0-9]{4})", 1).cast("int")
+    return F.regexp_extract(source_file, r".*([0-9]{4})", 1).try_cast("int")
 
 
 def year_coverage(families: dict[str, DataFrame], years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:

@@ -17,6 +17,7 @@ from roadsight.operators.spatial import (DEFAULT_CELL, line_segments, nearest_li
                                          points_near_segments)
 from roadsight.plans import integrate
 from roadsight.schemas import SPEED_ZONES
+from roadsight.sources.store import TableStore, default_store
 
 DEFAULT_THRESHOLD = 0.00001
 
@@ -59,15 +60,6 @@ def pairs(accidents: DataFrame, roads: DataFrame, threshold: float = DEFAULT_THR
                                 "accident_uid", "road_id", threshold, cell)
 
 
-def segment_lengths(roads: DataFrame) -> DataFrame:
-    """Per segment: planar length in degrees and haversine length in km."""
-    segs = road_segments(roads)
-    return segs.select(
-        "road_id", "part", "seq",
-        F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")).alias("length_degrees"),
-        haversine_km(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")).alias("length_km"))
-
-
 def part_lengths(parts: Column) -> tuple[Column, Column]:
     """Planar and haversine length of a line, summed over the segments of each part.
 
@@ -160,34 +152,41 @@ def zone_outlines(roads: DataFrame, zones: Sequence[str] = SPEED_ZONES) -> DataF
             .agg(F.count_distinct("road_id").alias("roads")))
 
 
-def outline_features(outlines: DataFrame, tile_degrees: float | None = 0.05) -> DataFrame:
-    """GeoJSON MultiLineString features of zone outlines, one per zone and map tile.
+def web_tile(lon: Column, lat: Column, zoom: int) -> tuple[Column, Column]:
+    """Column and row of the web-map tile that holds a WGS84 position."""
+    across = (lon + 180) / 360 * 2**zoom
+    y = F.radians(lat)
+    down = (1 - F.log(F.tan(y) + 1 / F.cos(y)) / F.pi()) / 2 * 2**zoom
+    return F.floor(across).cast("int"), F.floor(down).cast("int")
+
 
-    A tile bounds the size of one feature; pass ``None`` for one feature per
-    zone when the outline is known to be small.  Segments are ordered, so the
-    feature text is reproducible.
+def outline_tiles(outlines: DataFrame, zoom: int = 14) -> DataFrame:
+    """Zone outlines by map tile, so that no row grows with the city.
+
+    A segment belongs to the tile of its first end and is never cut; the
+    coordinates of a tile are in ascending order.
     """
-    keys = ["zone"]
-    segs = outlines
-    if tile_degrees:
-        segs = segs.withColumn("tile_x", F.floor(F.col("x1") / tile_degrees).cast("long")) \
-                   .withColumn("tile_y", F.floor(F.col("y1") / tile_degrees).cast("long"))
-        keys += ["tile_x", "tile_y"]
-    grouped = segs.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("x1", "y1", "x2", "y2"))).alias("segs"))
-    feature = F.struct(
-        F.lit("Feature").alias("type"),
-        F.struct(*[F.col(k) for k in keys]).alias("properties"),
-        F.struct(F.lit("MultiLineString").alias("type"),
-                 F.transform("segs", lambda s: F.array(F.array(s["x1"], s["y1"]),
-                                                      F.array(s["x2"], s["y2"]))).alias("coordinates"))
-        .alias("geometry"))
-    return grouped.select(*keys, F.to_json(feature).alias("feature"))
-
-
-def write_outlines_geojson(outlines: DataFrame, folder: str, tile_degrees: float | None = 0.05) -> None:
-    """Write zone outlines as GeoJSON, one feature per line of text."""
-    outline_features(outlines, tile_degrees).select("feature").write.mode("errorifexists").text(folder)
+    tile_x, tile_y = web_tile(F.col("x1"), F.col("y1"), zoom)
+    ordered = F.sort_array(F.collect_list(F.struct("x1", "y1", "x2", "y2")))
+    lines = F.transform(ordered, lambda s: F.array(F.array(s["x1"], s["y1"]), F.array(s["x2"], s["y2"])))
+    return (outlines.groupBy("zone", tile_x.alias("tile_x"), tile_y.alias("tile_y"))
+            .agg(F.count(F.lit(1)).alias("segments"), lines.alias("coordinates")))
+
+
+def outline_features(tiles: DataFrame) -> DataFrame:
+    """One GeoJSON MultiLineString feature per row of :func:`outline_tiles`: zone, feature."""
+    return tiles.select("zone", F.to_json(F.struct(
+        F.lit("Feature").alias("type"), F.struct("zone", "tile_x", "tile_y").alias("properties"),
+        F.struct(F.lit("MultiLineString").alias("type"), "coordinates").alias("geometry"))).alias("feature"))
+
+
+def write_outlines(store: TableStore, outlines: DataFrame, zoom: int = 14) -> DataFrame:
+    """Publish zone outlines as GeoJSON, one feature per line of text; return the tiles read back."""
+    store.replace("zone_outlines_geojson", outline_features(outline_tiles(outlines, zoom)).select("feature"), fmt="text")
+    parsed = F.from_json("feature", """properties struct<zone:string,tile_x:int,tile_y:int>,
+        geometry struct<coordinates:array<array<array<double>>>>""")
+    return (store.read("zone_outlines_geojson").select(parsed.alias("f"))
+            .select("f.properties.*", F.size("f.geometry.coordinates").cast("bigint").alias("segments"), "f.geometry.coordinates"))
 
 
 def severity_near_zones(labeled: DataFrame, roads: DataFrame, zones: Sequence[str] = SPEED_ZONES,
@@ -230,12 +229,12 @@ def accidents_per_road(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accidents_per_speed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accident-road pairs and distinct accidents near the roads of each speed zone."""
-    return per_speed_zone(integrate.accidents(spark, data_dir), integrate.roads(spark, data_dir))
+    return per_speed_zone(integrate.accidents(spark, data_dir), integrate.road_lines(spark, data_dir))
 
 
 def road_length_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total road length per speed zone, by exact regime match."""
-    return length_per_zone(integrate.roads(spark, data_dir))
+    return length_per_zone(integrate.road_lines(spark, data_dir))
 
 
 def road_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,19 +248,27 @@ def accident_nearest_road(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_zone_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct segments of each speed zone's roads, for drawing zone outlines."""
-    return zone_outlines(integrate.roads(spark, data_dir))
+    """Publish the distinct segments of each speed zone's roads, also as GeoJSON; return the segments."""
+    store = default_store(spark)
+    store.replace("speed_zone_outlines", zone_outlines(integrate.road_lines(spark, data_dir)))
+    write_outlines(store, store.read("speed_zone_outlines"))
+    return store.read("speed_zone_outlines")
+
+
+def zone_outline_tiles_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the outlines of the speed zones as GeoJSON by map tile; return the tiles read back."""
+    return write_outlines(default_store(spark), zone_outlines(integrate.road_lines(spark, data_dir)))
 
 
 def severity_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct accidents near each speed zone's roads, split by severity label."""
     return severity_near_zones(integrate.accidents_labeled_rows(spark, data_dir),
-                               integrate.roads(spark, data_dir))
+                               integrate.road_lines(spark, data_dir))
 
 
 def zone_accident_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents near roads per kilometre of road, per speed zone."""
-    return accident_density(integrate.accidents(spark, data_dir), integrate.roads(spark, data_dir))
+    return accident_density(integrate.accidents(spark, data_dir), integrate.road_lines(spark, data_dir))
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)

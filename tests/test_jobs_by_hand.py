@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from roadsight import schemas
-from roadsight.plans import contemporaneous, reports, traffic
+from roadsight.plans import checks, contemporaneous, reports, streets, traffic, zones
 from roadsight.sources.exports import export_csv
 from roadsight.sources.store import TableStore
 
@@ -50,3 +50,70 @@ def test_daily_traffic_needs_complete_days(spark):
     rows = hours(1, 24, 1.0) + hours(1, 1, 3.0) + hours(2, 24, 5.0) + hours(3, 23, 9.0) + [("Z", "2021-01-03T23:00:00", None), ("Y", "2020-05-01T00:00:00", None)]
     found = traffic.daily_traffic(spark.createDataFrame(rows, "msid string, messung_dat_zeit string, anz_fahrzeuge double"))
     assert sorted(tuple(r) for r in found.collect()) == [("Y", 2020, 0, None, None, None), ("Z", 2021, 2, 73.0, 26.0, 120.0)]
+
+
+def test_accidents_near_counters(spark):
+    accidents = spark.createDataFrame([("a", 100, 100, "Monday", 8), ("b", 100, 100, "Monday", 9), ("c", 500, 1, "Monday", 8)],
+                                      "accident_uid string, east int, north int, weekday string, hour int")
+    foot_bike = spark.createDataFrame([(160, 180, "Monday", 8, 1, 2, 3, 4), (160, 180, "Monday", 8, 0, 0, 0, 0),
+                                       (161, 180, "Monday", 8, 1, 1, 1, 1), (0, 100, "Monday", 8, 1, 1, 1, 1)],
+                                      "east int, north int, weekday string, hour int, bike_in int, bike_out int, foot_in int, foot_out int")
+    motor = spark.createDataFrame([(100, 100, "Monday", 9, 7)], "east int, north int, weekday string, hour int, vehicles int")
+    found = contemporaneous.near_counters(accidents, foot_bike, motor).collect()
+    assert sorted(tuple(r) for r in found) == [("a", "foot_bike", 160, 180, "Monday", 8, 100.0, 2, 5.0),
+                                               ("b", "motor", 100, 100, "Monday", 9, 0.0, 1, 7.0)]
+
+
+def test_geometry_report_counts_a_feature_once(spark, scratch_dir):
+    line = "type string, coordinates array<array<array<double>>>"
+    accidents = spark.createDataFrame([("a", ("Point", [180.0, -90.0])), ("b", ("point", [181.0, 0.0, 1.0])), ("c", None),
+                                       ("d", (None, [8.0])), ("e", ("Point", [8.0, None]))],
+                                      "accident_uid string, geometry struct<type string, coordinates array<double>>")
+    roads = spark.createDataFrame([(1, ("LineString", [[[8.0, 47.0], [8.0, 91.0], [8.0, 92.0]]])), (2, ("MultiLineString", [[]])),
+                                   (3, ("MultiLineString", None)), (4, ("Polygon", [[[8.0, 47.0]]]))], f"objectid bigint, geometry struct<{line}>")
+    store = TableStore(spark, f"{scratch_dir}/geometry-{uuid.uuid4().hex}")
+    assert sorted(tuple(r) for r in checks.geometry_report(store, accidents, roads).collect()) == [
+        ("accidents", "kind", 4, 2), ("accidents", "position", 4, 3), ("roads", "kind", 4, 1), ("roads", "position", 4, 3)]
+    assert {tuple(r) for r in store.read("geometry_violations").where("rule = 'kind'").collect()} == {
+        ("accidents", "b", "kind"), ("accidents", "d", "kind"), ("roads", "4", "kind")}
+
+
+def _roads(spark, *rows):
+    """Roads along a parallel at the given latitudes: id, street, regime, time of the change, latitude."""
+    times = spark.createDataFrame(rows, "road_id bigint, street_name string, regime string, time string, y double")
+    return times.selectExpr("road_id", "street_name", "regime", "CAST(time AS TIMESTAMP) AS implemented_at",
+                            "array(array(struct(8.0D AS x, y AS y), struct(8.001D AS x, y AS y))) AS geometry")
+
+
+def _accidents(spark, *rows):
+    return spark.createDataFrame(rows, "accident_uid string, year int, month int, y double").selectExpr(
+        "accident_uid", "year", "month", "struct(8.0005D AS x, y AS y, CAST(NULL AS DOUBLE) AS z) AS geometry")
+
+
+def test_streets_are_ranked_with_ties(spark):
+    roads = _roads(spark, (1, "A ", "T30", None, 47.0), (2, " A", "T30", None, 47.000001), (3, "B", None, None, 47.1),
+                   (4, "C", None, None, 47.2), (5, " ", None, None, 47.0), (6, None, None, None, 47.0), (7, "D", None, None, 47.3))
+    accidents = _accidents(spark, ("a", 2020, 1, 47.0), ("b", 2020, 1, 47.1), ("c", 2020, 1, 47.0), ("d", 2020, 1, 47.2))
+    found = {r.street_name: r for r in streets.rank_streets(accidents, roads).collect()}
+    assert {k: (r.roads, r.accidents, r.rank) for k, r in found.items()} == {
+        "A": (2, 2, 1), "B": (1, 1, 2), "C": (1, 1, 2), "D": (1, 0, 4)}
+    assert found["A"].length_label == "0.15 km" and found["D"].length_label == "0.08 km"
+
+
+def test_speed_change_compares_whole_spans(spark):
+    # The change falls in January in UTC; a road changed in 2019-02 would need accidents from before the first month.
+    roads = _roads(spark, (1, "A", "t30T50", "2020-01-31T23:30:00Z", 47.0), (2, "B", "T30", "2019-02-15T00:00:00Z", 47.1),
+                   (3, "C", "T30", None, 47.2))
+    accidents = _accidents(spark, ("first", 2019, 1, 47.0), ("before", 2019, 12, 47.0), ("same", 2020, 1, 47.0),
+                           ("after", 2020, 2, 47.0), ("late", 2021, 1, 47.0), ("beyond", 2021, 2, 47.0), ("away", 2020, 2, 47.1))
+    found = {r.zone: tuple(r)[1:] for r in streets.change_effect(accidents, roads, span=12).collect()}
+    assert found["T30"] == found["T50"] == (1, 2, 2, 0.0) and found["T20"] == (0, 0, 0, None) and len(found) == 7
+
+
+def test_outline_tiles_hold_each_segment_once(spark, scratch_dir):
+    outlines = spark.createDataFrame([("T30", 8.54, 47.37, 8.55, 47.37), ("T30", 8.53, 47.37, 8.7, 47.4), ("T50", 8.54, 47.37, 8.54, 47.38)],
+                                     "zone string, x1 double, y1 double, x2 double, y2 double")
+    tiles = zones.write_outlines(TableStore(spark, f"{scratch_dir}/tiles-{uuid.uuid4().hex}"), outlines).collect()
+    kept = sorted((t.zone, *a, *b) for t in tiles for a, b in t.coordinates)
+    assert kept == sorted(tuple(r) for r in outlines.collect())
+    assert {(t.zone, t.tile_x, t.tile_y, t.segments) for t in tiles} == {("T30", 8580, 5737, 2), ("T50", 8580, 5737, 1)}
