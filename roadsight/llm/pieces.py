@@ -278,12 +278,13 @@ def _encoded(model: bytes, k: int):
             seeds = mix(np.repeat(seed, np.diff(first)) + np.arange(len(start), dtype=np.uint64)
                         - np.repeat(first[:-1], np.diff(first)).astype(np.uint64))
             raw = data.tobytes()
-            distinct: dict[bytes, int] = {}
-            word = np.array([distinct.setdefault(raw[a:b], len(distinct)) for a, b in zip(start.tolist(), end.tolist())], np.int64)
-            length = np.array([len(w) for w in distinct], np.int64)
-            edge = np.cumsum(length)
-            if len(distinct):
-                lattice = build_lattice(np.frombuffer(b"".join(distinct), np.uint8), np.repeat(edge, length), vocabulary)
+            bounds = np.append(start, len(data)).astype(np.int32)
+            words = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(raw)]).dictionary_encode()
+            word = words.indices.to_numpy().astype(np.int64)
+            letters, first_of = utf8(words.dictionary)
+            length, edge = np.diff(first_of), first_of[1:]
+            if len(length):
+                lattice = build_lattice(letters, np.repeat(edge, length), vocabulary)
                 begin, stop = (edge - length)[word], edge[word]
                 draws = [draw(lattice, begin, stop, mix(seeds + np.uint64(number << 32))) for number in range(k)]
             rows: list[tuple] = []
