@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, sf_dir
-from roadsight.functions.geo import point_segment_distance
 from roadsight.operators.spatial import line_segments, nearest_line, points_near_segments
-from roadsight.plans import zones
+from roadsight.plans import integrate, zones
 
 CASES = [
     (zones.accident_road_pairs, zones.ACCIDENT_ROAD_PAIRS_SQL),
@@ -45,18 +44,31 @@ def test_shared_vertex_and_zero_length_segment(spark):
     assert [(r.id, r.road_id, r.distance) for r in got.collect()] == [("v", 1, 0.0)]
 
 
+def _least_distances(px, py, segments):
+    """Each road's distance to one point, measured to all of its segments."""
+    x1, y1, dx, dy = segments
+    length = dx * dx + dy * dy
+    t = np.clip(((px - x1) * dx + (py - y1) * dy) / np.where(length > 0, length, 1), 0, 1)
+    return np.hypot(px - x1 - t * dx, py - y1 - t * dy)
+
+
 def test_nearest_line_matches_brute_force(spark):
     d = sf_dir("0.01")
-    from roadsight.plans import integrate
-    acc = zones.located_points(integrate.accidents(spark, d))
-    segs = zones.road_segments(integrate.roads(spark, d))
-    got = {r.accident_uid: (r.road_id, r.distance) for r in
-           nearest_line(acc, segs, "accident_uid", "road_id").collect()}
-    dist = point_segment_distance(F.col("px"), F.col("py"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-    brute = (acc.crossJoin(segs).select("accident_uid", "road_id", dist.alias("distance"))
-             .groupBy("accident_uid").agg(F.min(F.struct("distance", "road_id")).alias("b")))
-    expected = {r.accident_uid: (r.b.road_id, r.b.distance) for r in brute.collect()}
-    assert got.keys() == expected.keys()
-    for k, (road, dd) in expected.items():
-        assert abs(got[k][1] - dd) <= 1e-12
-        assert got[k][0] == road or abs(got[k][1] - dd) <= 1e-12
+    acc = zones.located_points(integrate.accidents(spark, d)).select("accident_uid", "px", "py").toPandas()
+    segs = zones.road_segments(integrate.roads(spark, d)).select("road_id", "x1", "y1", "x2", "y2").toPandas()
+    got = {r.accident_uid: (r.road_id, r.distance) for r in zones.accident_nearest_road(spark, d).collect()}
+    assert got.keys() == set(acc.accident_uid)
+    road = segs.road_id.to_numpy()
+    ends = segs.x1.to_numpy(), segs.y1.to_numpy(), (segs.x2 - segs.x1).to_numpy(), (segs.y2 - segs.y1).to_numpy()
+    for uid, px, py in acc.itertuples(index=False):
+        each = _least_distances(px, py, ends)
+        assert abs(got[uid][1] - each.min()) <= 1e-12
+        assert got[uid][0] in road[each <= each.min() + 1e-12]
+
+
+def test_nearest_line_far_away_and_without_roads(spark):
+    roads = _lines(spark, [(2, [[{"x": 0.0, "y": 0.0}, {"x": 4.0, "y": 0.0}]]), (1, [[{"x": 0.0, "y": 0.0}, {"x": 4.0, "y": 0.0}]])])
+    pts = spark.createDataFrame([("far", 2.0, 90.0), ("on", 1.0, 0.0), ("none", None, 1.0)], "id string, px double, py double")
+    found = nearest_line(pts, line_segments(roads, "road_id"), "id", "road_id", cell=0.5)
+    assert sorted((r.id, r.road_id, r.distance) for r in found.collect()) == [("far", 1, 90.0), ("on", 1, 0.0)]
+    assert nearest_line(pts, line_segments(roads.where("false"), "road_id"), "id", "road_id").count() == 0
