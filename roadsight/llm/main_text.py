@@ -13,8 +13,9 @@ and sidebars, notices, forms or comments are inserted between and within them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 from zlib import crc32
 
@@ -75,18 +76,32 @@ def _bucket(word: str) -> int:
     return crc32(word.encode("utf-8", "replace")) % WORDS
 
 
-def vectors(page: list[Block]) -> np.ndarray:
-    """One row for each block: hashed path, hashed words, length and share of links."""
-    out = np.zeros((len(page), PATH + WORDS + 3), np.float32)
-    for row, block in zip(out, page):
-        for name in block.path:
-            row[crc32(name.encode()) % PATH] = 1
-        words = block.text.split()
-        row[PATH:PATH + WORDS] = np.bincount(list(map(_bucket, words)), minlength=WORDS) / len(words)
-        row[-3:] = min(len(words), 100) / 100, block.linked, 1
+def _path_vectors(paths: Sequence[tuple[str, ...]]) -> np.ndarray:
+    out = np.zeros((len(paths), PATH), np.float32)
+    for row, path in zip(out, paths):
+        row[[crc32(name.encode("utf-8", "replace")) % PATH for name in path]] = 1
     return out
 
 
+def _text_vectors(page: Sequence[Block]) -> np.ndarray:
+    """Hashed words, length and share of links of every block."""
+    words = [block.text.split() for block in page]
+    count = np.array([len(own) for own in words])
+    bucket = np.fromiter(map(_bucket, chain.from_iterable(words)), np.int64, int(count.sum()))
+    out = np.empty((len(page), WORDS + 3), np.float32)
+    out[:, :WORDS] = np.bincount(np.repeat(np.arange(len(page)) * WORDS, count) + bucket,
+                                 minlength=len(page) * WORDS).reshape(-1, WORDS) / count[:, None]
+    out[:, WORDS] = np.minimum(count, 100) / 100
+    out[:, WORDS + 1] = [block.linked for block in page]
+    out[:, WORDS + 2] = 1
+    return out
+
+
+def vectors(page: Sequence[Block]) -> np.ndarray:
+    """One row for each block: hashed path, hashed words, length and share of links."""
+    return np.concatenate((_path_vectors([block.path for block in page]), _text_vectors(page)), axis=1)
+
+
 class Labeller(NamedTuple):
     """Weights of both directions: input, recurrent; and of the output layer."""
 
@@ -130,11 +145,39 @@ def _learn_back(x: np.ndarray, u: np.ndarray, memory: list, slope: np.ndarray) -
     return dw, du
 
 
-def label(model: Labeller, x: np.ndarray) -> np.ndarray:
-    """Chance of each block to be main text, for pages of equal length."""
-    ahead, _ = _read(x, model.inputs[0], model.recurrent[0])
-    back, _ = _read(x[:, ::-1], model.inputs[1], model.recurrent[1])
-    return _sigmoid(np.concatenate((ahead, back[:, ::-1], np.ones((*x.shape[:2], 1), np.float32)), axis=2) @ model.output)
+def label(model: Labeller, pages: Sequence[list[Block]]) -> list[np.ndarray]:
+    """Chance of each block of every page to be main text.
+
+    All pages are read together, each in both directions; the longest come first,
+    so that those still being read are always the first ones.  Blocks with the
+    same path share its part of the gates.
+    """
+    size = np.array([len(page) for page in pages], np.int64)
+    everything = list(chain.from_iterable(pages))
+    if not everything:
+        return [np.zeros(0, np.float32) for _ in pages]
+    known: dict[tuple[str, ...], int] = {}
+    path = np.array([known.setdefault(block.path, len(known)) for block in everything])
+    paths = list(known)
+    by_path = np.concatenate([_path_vectors(paths[at:at + 4096]) @ model.inputs[:, :PATH] for at in range(0, len(paths), 4096)], axis=1)
+    gates = _text_vectors(everything) @ model.inputs[:, PATH:]
+    gates += by_path[:, path]
+    order = np.argsort(-size, kind="stable")
+    end = np.cumsum(size)
+    ends = np.stack(((end - size)[order], end[order] - 1))
+    alive = len(pages) - np.searchsorted(np.sort(size), np.arange(size.max()), "right")
+    side, step = np.array([[0], [1]]), np.array([[1], [-1]])
+    states = np.empty((2, len(everything), HIDDEN), np.float32)
+    h = c = np.zeros((2, len(pages), HIDDEN), np.float32)
+    for t, count in enumerate(alive.tolist()):
+        at = ends[:, :count] + t * step
+        z = gates[side, at] + h[:, :count] @ model.recurrent
+        gate = _sigmoid(z[..., :3 * HIDDEN])
+        c = gate[..., HIDDEN:2 * HIDDEN] * c[:, :count] + gate[..., :HIDDEN] * np.tanh(z[..., 3 * HIDDEN:])
+        h = gate[..., 2 * HIDDEN:] * np.tanh(c)
+        states[side, at] = h
+    chance = _sigmoid(states[0] @ model.output[:HIDDEN] + states[1] @ model.output[HIDDEN:-1] + model.output[-1])
+    return np.split(chance, end[:-1])
 
 
 def train(pages: list[str], seed: int = 5, steps: int = 900) -> Labeller:
@@ -177,16 +220,8 @@ def _extracted(model: Labeller):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             pages = [blocks(page) for page in batch.column("html").to_pylist()]
-            texts = [""] * len(pages)
-            by_length: dict[int, list[int]] = {}
-            for number, page in enumerate(pages):
-                by_length.setdefault(len(page), []).append(number)
-            for length, numbers in by_length.items():
-                for at in range(0, len(numbers) if length else 0, 64):
-                    own = numbers[at:at + 64]
-                    chances = label(model, np.stack([vectors(pages[n]) for n in own]))
-                    for number, chance in zip(own, chances):
-                        texts[number] = " ".join(b.text for b, main in zip(pages[number], chance >= 0.5) if main)
+            texts = [" ".join(block.text for block, main in zip(page, chance >= 0.5) if main)
+                     for page, chance in zip(pages, label(model, pages))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array([t.encode("utf-8", "replace").decode() for t in texts], pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
