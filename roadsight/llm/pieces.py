@@ -37,10 +37,14 @@ _STEP = np.uint64(0x100000001B3)
 
 
 class Vocabulary(NamedTuple):
-    """What each piece spells, and by length the sorted hashes of the pieces."""
+    """What each piece spells, and for each length from 1 the sorted hashes of the pieces and their numbers.
+
+    Beside them, a table by the hash's first bits says whether a piece may end
+    there (1) and whether a longer piece may begin so (2).
+    """
 
     names: pa.Array
-    by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    by_length: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
     log_prob: np.ndarray
 
 
@@ -48,6 +52,10 @@ def _hash(data: np.ndarray, before: np.ndarray) -> np.ndarray:
     return (before + data + np.uint64(1)) * _STEP
 
 
+def _place(value: np.ndarray) -> np.ndarray:
+    return (value >> np.uint64(46)).astype(np.int64)
+
+
 @lru_cache(maxsize=2)
 def load_vocabulary(model: bytes) -> Vocabulary:
     """Read a serialised model.
@@ -69,17 +77,15 @@ def load_vocabulary(model: bytes) -> Vocabulary:
             taken.add(name)
             pieces[number], log_prob[number] = name, -np.log(len(taken) + 2.7)
     size = np.array([len(p) for p in pieces])
-    by_length = {}
-    for length in np.unique(size[size > 0]).tolist():
-        own = np.flatnonzero(size == length)
-        value = np.zeros(len(own), np.uint64)
-        for column in np.array([list(pieces[n]) for n in own], np.uint64).T:
-            value = _hash(column, value)
-        order = np.argsort(mix(value), kind="stable")
-        value, own = mix(value)[order], own[order]
-        known = np.zeros(1 << 16, bool)
-        known[(value >> np.uint64(48)).astype(np.int64)] = True
-        by_length[length] = value, own, known
+    by_length, value = [], np.zeros(count, np.uint64)
+    letters = np.frombuffer(b"".join(p.ljust(size.max(), b"\0") for p in pieces), np.uint8).reshape(count, -1)
+    for length in range(1, size.max() + 1):
+        value = _hash(letters[:, length - 1].astype(np.uint64), value)
+        own, longer, marks = np.flatnonzero(size == length), size > length, np.zeros(1 << 18, np.uint8)
+        marks[_place(mix(value[own]))] = 1
+        marks[np.unique(_place(mix(value[longer])))] += 2
+        own = own[np.argsort(mix(value[own]), kind="stable")]
+        by_length.append((mix(value[own]), own, marks))
     return Vocabulary(pa.array(pieces, pa.binary()), by_length, log_prob)
 
 
@@ -106,20 +112,20 @@ class Lattice(NamedTuple):
 
 def build_lattice(data: np.ndarray, end: np.ndarray, vocabulary: Vocabulary) -> Lattice:
     """All pieces at every byte; ``end`` is where the word of each byte ends."""
-    value = np.zeros(len(data), np.uint64)
     left = (end - np.arange(len(data))).astype(np.int32)
+    inside, value = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.uint64)
     found = []
-    for length in range(1, max(vocabulary.by_length) + 1):
-        inside = np.arange(len(data), dtype=np.int32) if length == 1 else inside[left[inside] >= length]
-        if not len(inside):
-            break
-        value[inside] = _hash(data[inside + length - 1].astype(np.uint64), value[inside])
-        if length not in vocabulary.by_length:
-            continue
-        hashes, number, known = vocabulary.by_length[length]
-        now = mix(value[inside])
-        maybe = known[(now >> np.uint64(48)).astype(np.int64)]
+    for length, (hashes, number, marks) in enumerate(vocabulary.by_length, 1):
+        value = _hash(data[inside + (length - 1)].astype(np.uint64), value)
+        now = mix(value)
+        mark = marks[_place(now)]
+        maybe = np.flatnonzero(mark & 1)
         at, now = inside[maybe], now[maybe]
+        # Follow only the beginnings of longer pieces.
+        more = np.flatnonzero((mark > 1) & (left[inside] > length))
+        inside, value = inside[more], value[more]
+        if not len(at):
+            continue
         # A byte can be an ordinary piece and a byte piece at once.
         for side in ("left", "right") if length == 1 else ("left",):
             place = np.searchsorted(hashes, now, side) - (side == "right")
