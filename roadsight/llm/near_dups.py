@@ -2,12 +2,14 @@
 
 Texts with equal shingle sets are one class, represented by its smallest id, so
 exact copies cost no comparisons.  Representatives that share a band of their
-signatures are candidates.  Comparing all of them with each other would grow
-with the square of a group, so each round compares the members of a band with
-one leader: first the member with the most candidates overall, which in a group
-of edited copies is the text nearest to their origin, then members that no link
-has reached yet, until a round finds no further link.  Every link is confirmed
-on the full shingle sets.
+signatures are candidates.  Members of one band need no comparison once links
+join them, so each round compares only a few leaders with the rest of their band:
+first the member with the most candidates overall, which in a group of edited
+copies is the text nearest to their origin, then members of the smallest groups.
+A member leads a band once, and the leaders of a band may double each round.  A
+band is settled when its members are one group or all but one have led, so every
+pair of candidates is compared or already joined.  Sketches first rule out pairs
+that cannot be alike enough, and every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from roadsight.llm.text import keyed, mix, slices
 from roadsight.operators.components import connected_components
 from roadsight.session import ensure_checkpoint_dir
 
+#: 64-bit words in the sketch of a text.
+WORDS = 16
+
 
 def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
@@ -39,6 +44,30 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n_shingles", "content", "bands"])
 
 
+def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's number of shingles and, in 1024 bits, the places that they hash to."""
+    for batch in slices(batches, "text"):
+        owner, value = shingles(batch.column("text"))
+        bits = np.zeros((batch.num_rows, WORDS), np.uint64)
+        np.bitwise_or.at(bits, (owner, (value >> np.uint64(6)).astype(np.int64) % WORDS), np.uint64(1) << (value & np.uint64(63)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(np.bincount(owner, minlength=batch.num_rows)),
+             pa.ListArray.from_arrays(pa.array(np.arange(len(bits) + 1, dtype=np.int32) * WORDS), pa.array(bits.reshape(-1).view(np.int64)))],
+            ["id", "n", "bits"])
+
+
+def _possible(percent: int):
+    """Drop pairs that cannot share enough: a place that one text alone fills is a shingle that the other lacks."""
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (batch.column(c).flatten().to_numpy().view(np.uint64).reshape(-1, WORDS) for c in ("bits", "other_bits"))
+            n, other = batch.column("n").to_numpy(), batch.column("other_n").to_numpy()
+            shared = np.minimum(n - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64),
+                                other - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
+            yield batch.select(["src", "dst"]).filter(pa.array(100 * shared >= percent * (n + other - shared)))
+    return task
+
+
 def _confirmed(percent: int):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -47,20 +76,22 @@ def _confirmed(percent: int):
     return task
 
 
-def _leaders(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Pairs (src, dst) of each band's leader with its other members, each pair once."""
+def _unsettled(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Members of the bands that hold several groups, each with its group and the group's size."""
     if groups is None:
-        members = members.withColumn("group", F.col("id"))
-        chosen = members.groupBy("band").agg(F.max(F.struct("weight", -F.col("id"), "group")).alias("lead"))
-    else:
-        members = members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
-            "band", "id", "weight", F.coalesce("component", "id").alias("group"))
-        chosen = (members.groupBy("band").agg(F.min(F.struct("weight", -F.col("id"), "group")).alias("lead"),
-                                              F.min("group").alias("low"), F.max("group").alias("high"))
-                  .where("low < high"))
-    chosen = chosen.select("band", (-F.col("lead.col2")).alias("src"), F.col("lead.group").alias("led")).checkpoint()
-    return (members.join(chosen, "band").where(F.col("group") != F.col("led"))
-            .select("src", F.col("id").alias("dst")).distinct())
+        return members.withColumns({"group": F.col("id"), "size": F.lit(1).cast("long")})
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    members = members.join(groups.join(sizes, "component").withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", "weight", F.coalesce("component", "id").alias("group"), F.coalesce("size", F.lit(1)).alias("size"))
+    several = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return members.join(several.select("band"), "band").checkpoint()
+
+
+def _leaders(members: DataFrame, most: int) -> DataFrame:
+    """(band, src, led) for up to ``most`` members of each band: their ids and groups."""
+    return (members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(most)).alias("slot"))
+            .agg(F.min(F.struct("size", -F.col("weight"), "id", "group")).alias("lead"))
+            .select("band", F.col("lead.id").alias("src"), F.col("lead.group").alias("led")).checkpoint())
 
 
 def near_duplicate_groups(rows: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -86,19 +117,33 @@ def near_duplicate_groups(rows: DataFrame, key: str = "doc_id", text: str = "tex
     members = members.join(shared, "band").checkpoint()
     weights = members.groupBy("id").agg(F.sum("size").alias("weight")).checkpoint()
     members = members.select("band", "id").join(weights, "id").checkpoint()
-    compared = texts.join(weights.select("id"), "id").checkpoint()
-
-    links, groups, found = None, None, True
-    while found:
-        pairs = _leaders(members, groups)
-        new = (pairs.join(compared.withColumnRenamed("id", "dst"), "dst")
-               .join(compared.select(F.col("id").alias("src"), F.col("text").alias("other")), "src")
-               .select("src", "dst", "text", "other")
-               .mapInArrow(_confirmed(percent), "src long, dst long").checkpoint())
-        found = not new.isEmpty()
-        if found or groups is None:
-            links = new if links is None else links.unionByName(new)
+    candidates = texts.join(weights.select("id"), "id").checkpoint()
+
+    sketches = candidates.mapInArrow(_sketched, "id long, n long, bits array<long>").checkpoint()
+
+    groups, compared, most = None, None, 1
+    while not (members := _unsettled(members, groups)).isEmpty() or groups is None:
+        leaders = _leaders(members, most)
+        pairs = members.join(leaders, "band").where(F.col("group") != F.col("led")).select(
+            F.least("src", "id").alias("src"), F.greatest("src", "id").alias("dst")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["src", "dst"], "left_anti")
+        pairs = pairs.checkpoint()
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        likely = (pairs.join(sketches.withColumnRenamed("id", "dst"), "dst")
+                  .join(sketches.select(F.col("id").alias("src"), F.col("n").alias("other_n"), F.col("bits").alias("other_bits")), "src")
+                  .mapInArrow(_possible(percent), "src long, dst long"))
+        links = (likely.join(candidates.withColumnRenamed("id", "dst"), "dst")
+                 .join(candidates.select(F.col("id").alias("src"), F.col("text").alias("other")), "src")
+                 .select("src", "dst", "text", "other")
+                 .mapInArrow(_confirmed(percent), "src long, dst long").checkpoint())
+        if groups is None:
             groups = connected_components(links)
+        elif not links.isEmpty():
+            groups = connected_components(links.unionByName(groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))))
+        members = members.select("band", "id", "weight").join(
+            leaders.select("band", F.col("src").alias("id")), ["band", "id"], "left_anti")
+        most *= 2
     return (signed.join(classes.select("content", "n_shingles", "first_id"), ["content", "n_shingles"], "left")
             .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
             .select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "first_id"))

@@ -63,3 +63,16 @@ def test_signatures_estimate_similarity():
     texts = pa.array([" ".join(words[:1000]), " ".join(words[200:1200])])
     a, b = signatures(*shingles(texts), 2)
     assert abs(np.mean(a == b) - 796 / 1196) < 4 * (0.25 / SLOTS) ** 0.5
+
+
+def test_copies_of_copies_are_one_group(spark):
+    # Texts made up for the test: each is an earlier one with another word, so many are far from the first.
+    pick = random.Random(0)
+    word = lambda: "".join(pick.choice("abcdefgh") for _ in range(5))
+    texts = [[word() for _ in range(40)]]
+    while len(texts) < 300:
+        words = list(pick.choice(texts))
+        words[pick.randrange(len(words))] = word()
+        texts.append(words)
+    got = near_duplicate_groups(documents(spark, [(key, " ".join(words)) for key, words in enumerate(texts)]))
+    assert {r.component_id for r in got.collect()} == {0}
