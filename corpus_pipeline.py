@@ -1,7 +1,7 @@
 """Turn raw documents into token sequences for training, stage by stage.
 
-Each stage takes (spark, docs, folder of tables) and returns the documents it
-keeps; its result is written as Parquet and read again as the next one's input,
+Each stage takes (spark, docs as read from Parquet, folder of tables) and returns
+the documents it keeps; its result is written as Parquet and read again as the next one's input,
 so a stage that fails can be run again by itself.
 """
 
@@ -24,36 +24,56 @@ from roadsight.session import ensure_checkpoint_dir
 LEAST_SCORE = 0.1
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not listed; those without an id stay."""
-    return docs.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with ``_row``, a number of their own made of their Parquet file and their place in it.
+
+    Ids may repeat or be missing, so stages tell documents apart by this number,
+    which is the same whenever the files are read.
+    """
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+    return placed.join(F.broadcast(numbers), "_file").select(
+        *docs.columns, (F.shiftleft("_number", 40) + F.col("_place")).alias("_row"))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered documents whose number is not listed, without their numbers."""
+    return docs.join(rows.select(F.col("id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be named; short texts only need letters."""
-    found = name_languages(docs, learn_profiles(docs.where(~held_out("doc_id"))))
+    profiles = learn_profiles(docs.where(~held_out("doc_id")))
+    docs = _numbered(docs)
+    found = name_languages(docs, profiles, "_row")
     foreign = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SCORE)).select("id", "lang_pred")
-    long = docs.where(F.length("text") >= 100).select(F.col("doc_id").alias("id"))
+    long = docs.where(F.length("text") >= 100).select(F.col("_row").alias("id"))
     return _without(docs, foreign.where(F.col("lang_pred") == UNKNOWN).select("id").unionByName(
         foreign.select("id").join(long, "id", "left_semi")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept"))
+    """The document with the smallest id of each group of near-duplicates; those without an id come last."""
+    docs = _numbered(docs)
+    groups = near_duplicate_groups(docs, "_row").join(docs.select(F.col("_row").alias("id"), "doc_id"), "id")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id")).alias("first"))
+    return docs.join(first.select(F.col("first.id").alias("_row")), "_row", "left_semi").drop("_row")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, less the passages of 35 words and more that repeat; other texts stay as they are."""
-    cut = cut_repeats(docs).where("n_removed > 0").select(F.col("id").alias("doc_id"), "kept").dropDuplicates(["doc_id"])
-    return docs.join(cut, "doc_id", "left").withColumns({
+    columns, docs = docs.columns, _numbered(docs)
+    cut = cut_repeats(docs, "_row").where("n_removed > 0").select(F.col("id").alias("_row"), "kept")
+    return docs.join(cut, "_row", "left").withColumns({
         "text": F.coalesce("kept", "text"),
-        "n_chars": F.when(F.col("kept").isNotNull(), F.length("kept").cast("long")).otherwise(F.col("n_chars"))}).select(docs.columns)
+        "n_chars": F.when(F.col("kept").isNotNull(), F.length("kept").cast("long")).otherwise(F.col("n_chars"))}).select(columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    docs = _numbered(docs)
+    return _without(docs, find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_row"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
