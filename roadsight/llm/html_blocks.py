@@ -10,6 +10,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_BEGUN = re.compile(r"<[a-z/!?]", re.I)
 #: Elements that stand within a line of text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
              "sub sup time tt u var wbr".split())
@@ -30,7 +31,8 @@ def blocks(page: str | None) -> list[Block]:
 
     Scripts, styles and comments have no text.  Character references are decoded,
     white space counts as one space, and blocks without text are left out.  Tags
-    may lack their end: what is open at an outer end tag ends there too.
+    may lack their end: what is open at an outer end tag ends there too.  A tag that
+    the page's end cuts off has no text, any other ``<`` is text.
     """
     found: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -76,6 +78,9 @@ def blocks(page: str | None) -> list[Block]:
             stack.pop()
         named = [word.lower() for groups in _NAMES.findall(token[4]) for text in groups for word in text.split()] if token[4] else []
         stack.append((name, (name, *("." + word for word in named))))
-    parts.append(unescape(page[at:]) if "<" not in page[at:] else unescape(page[at:page.index("<", at)]))
+    # A "<" that nothing follows is taken for the beginning of a tag.
+    rest = page[at:].rstrip("<")
+    begun = _BEGUN.search(rest, rest.rfind(">") + 1)
+    parts.append(unescape(rest[:begun.start()] if begun else rest))
     close()
     return found

@@ -49,3 +49,10 @@ def test_blocks():
     assert [(b.text, b.path) for b in blocks(page)] == [
         ("a & b", ()), ("cd e f", ("p", ".x", ".y")), ("g", ("p",)), ("h", ("ul", "li")), ("i", ("ul", "li")), ("j", ())]
     assert blocks(None) == blocks("<" * 2000) == [] and blocks("&#xe9;&nbsp;x")[0].text == "é x"
+
+
+def test_text_after_the_last_tag():
+    # Pages made up for the test, cut off or without end tags.
+    for page, text in [("<p>if a < b then c", "if a < b then c"), ("1 < 2 <3 > 2", "1 < 2 <3 > 2"), ("<p>a < b <div class='x", "a < b"),
+                       ("<p>a < b</", "a < b"), ("<p>a < b <", "a < b")]:
+        assert [b.text for b in blocks(page)] == [text]
