@@ -22,11 +22,26 @@ LIMIT_BYTES = 16 << 20
 MOST_BITS = 60
 
 
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
+    inside = F.lit(0).cast("long")
+    if isinstance(kind, T.StructType):
+        inside = sum((_value_bytes(value.getField(f.name), f.dataType) for f in kind.fields), inside)
+    elif isinstance(kind, T.MapType):
+        inside = (_value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+                  + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType)))
+    elif isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, (T.StringType, T.BinaryType, T.StructType, T.MapType, T.ArrayType)):
+            inside = F.aggregate(value, inside, lambda total, item: total + _value_bytes(item, kind.elementType))
+        else:
+            inside = F.array_size(value).cast("long") * 8
+    return F.coalesce(inside, F.lit(0)) + 8
+
+
 def row_bytes(rows: DataFrame) -> Column:
-    """Bytes of a row: the length of texts, 8 for any other value."""
-    return sum((F.coalesce(F.octet_length(F.col(f"`{f.name}`")).cast("long"), F.lit(0))
-                if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.lit(8) for f in rows.schema.fields),
-               F.lit(0).cast("long"))
+    """Bytes of a row: the length of texts, 8 for any other value, and what arrays, maps and structs hold."""
+    return sum((_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in rows.schema.fields), F.lit(0).cast("long"))
 
 
 def _prefix(bits: Column | int) -> Column:

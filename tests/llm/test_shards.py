@@ -47,3 +47,10 @@ def test_small_tables_clashing_names_and_files(spark, tmp_path):
     folders = list((tmp_path / "out").glob("shard=*"))
     assert len(folders) > 6 and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 200
+
+
+def test_nested_values_count(spark):
+    schema = "id long, vector array<float>, words array<string>, more map<string, struct<a: array<array<int>>>>"
+    rows = [(i, [0.5] * 100, ["four"] * 10, {"key": ([[1, 2], [3]],)}) for i in range(50)] + [(50, None, None, None)]
+    found = with_shards(spark.createDataFrame(rows, schema), "id", 5000).collect()
+    assert all(r.shard_bytes > 800 + 40 + 3 + 24 for r in found if r.id < 50) and max(sizes(found).values()) <= 5000
