@@ -25,6 +25,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LETTER = np.arange(256) >= 128
 _LETTER[65:91] = _LETTER[97:123] = True
+_TERM = _LETTER.copy()
+_TERM[48:58] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -69,15 +71,16 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             begin = end
 
 
-def split_words(column: pa.Array, lower: bool = False, letters: bool = False) -> Words:
+def split_words(column: pa.Array, lower: bool = False, letters: bool = False, terms: bool = False) -> Words:
     """Split every text of a column into words.
 
-    ``lower`` lower-cases A to Z; ``letters`` also ends words at digits and ASCII punctuation.
+    ``lower`` lower-cases A to Z; ``letters`` also ends words at digits, ASCII
+    punctuation and control characters; ``terms`` does the same but keeps digits.
     """
     data, at = utf8(column)
     if lower:
         data = _LOWER[data]
-    solid = _LETTER[data] if letters else ~_SPACE[data]
+    solid = _LETTER[data] if letters else _TERM[data] if terms else ~_SPACE[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     edge = at[:-1][at[:-1] < len(data)]
@@ -152,6 +155,30 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that neighbours that agree in a long ``column`` stay in one batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(column).to_numpy()
+        other = np.flatnonzero(keys != keys[-1])
+        begin = int(other[-1]) + 1 if len(other) else 0
+        if held and (begin or held[0].column(column)[0].as_py() != keys[0]):
+            yield joined([*held, batch.slice(0, begin)])
+            held = []
+        elif begin:
+            yield batch.slice(0, begin)
+        held.append(batch.slice(begin))
+    if held:
+        yield joined(held)
+
+
+def joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One batch with the rows of several."""
+    return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+
+
 def row_key(key: str, text: str) -> list[Column]:
     """Columns that tell rows apart by key and text, null keys included.
 
