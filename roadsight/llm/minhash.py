@@ -76,9 +76,9 @@ def bands(signature: np.ndarray) -> np.ndarray:
     return key
 
 
-def overlaps(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def overlaps(left: pa.Array, right: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that the texts of each pair share, and shingles that either has."""
-    (own, a), (other, b) = shingles(left), shingles(right)
+    (own, a), (other, b) = shingles(left, size), shingles(right, size)
     pair, value = np.concatenate((own, other)), np.concatenate((a, b))
     order = np.lexsort((value, pair))
     pair, value = pair[order], value[order]
