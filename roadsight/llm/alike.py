@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadsight.llm.minhash import SLOTS, overlaps, shingles, signatures
-from roadsight.llm.text import slices, whole_groups
+from roadsight.llm.minhash import SLOTS, overlaps
+from roadsight.llm.text import settled, slices, whole_groups
 from roadsight.operators.components import connected_components
 
 #: Members that two parts of a bucket have together, about.
@@ -36,18 +36,10 @@ def least_equal(percent: int) -> int:
     return int(SLOTS * share - 5 * (SLOTS * share * (1 - share)) ** 0.5)
 
 
-def _signed(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each text's number of shingles and one byte of every slot of its signature."""
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            owner, value = shingles(batch.column("text"), size)
-            slots = signatures(owner, value, batch.num_rows).astype(np.uint8)
-            ends = np.arange(len(slots) + 1, dtype=np.int32) * SLOTS
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.bincount(owner, minlength=batch.num_rows)),
-                 pa.Array.from_buffers(pa.binary(), len(slots), [None, pa.py_buffer(ends), pa.py_buffer(slots.tobytes())])],
-                ["id", "n", "slots"])
-    return task
+def slot_bytes(signature: np.ndarray) -> pa.Array:
+    """Signatures as binaries of one byte for each slot, which is enough to compare them."""
+    ends = np.arange(len(signature) + 1, dtype=np.int32) * SLOTS
+    return pa.Array.from_buffers(pa.binary(), len(signature), [None, pa.py_buffer(ends), pa.py_buffer(signature.astype(np.uint8).tobytes())])
 
 
 def spanning_pairs(slots: np.ndarray, n: np.ndarray, group: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,34 +122,36 @@ def one_bucket_per_set(members: DataFrame) -> DataFrame:
     return members.join(sets.groupBy("size", "a", "b").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket").select("bucket", "id")
 
 
-def alike_groups(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def alike_groups(members: DataFrame, signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], size: int, percent: int) -> DataFrame:
     """(node, component) of all texts that have a link; component is the smallest id of the group.
 
     Two texts that share a bucket are linked if their sets of distinct ``size``-word
     shingles share at least ``percent`` percent of their union.  ``members`` lists
-    (bucket, id), ``texts`` has one row (id, text) for each of these ids.
+    (bucket, id); ``signed`` has each id's number of shingles ``n`` and the bytes of
+    its signature, ``slots``; ``texts_of`` gives one row (id, text) for each ``id``
+    of a table, and is asked only for texts whose signatures are alike.
     """
-    signed = texts.mapInArrow(_signed(size), "id long, n long, slots binary").checkpoint()
     parts = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) * 2 / PART).cast("int").alias("parts"))
     own = F.pmod(F.hash("id"), F.col("parts"))
-    members = members.join(parts, "bucket").select("id", F.explode(F.transform(
+    members = settled(members.join(parts, "bucket").select("id", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("parts") - 1),
-        lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))).alias("bucket")).checkpoint()
+        lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))).alias("bucket")))
 
     def links(members: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]], done: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         pairs = (members.join(signed, "id").repartition("bucket").sortWithinPartitions("bucket")
                  .mapInArrow(_paired(find, percent), "src long, dst long").distinct())
         if done is not None:
             pairs = pairs.join(done, ["src", "dst"], "left_anti")
-        pairs = pairs.checkpoint()
-        return pairs, (pairs.join(texts.withColumnRenamed("id", "dst"), "dst")
-                       .join(texts.select(F.col("id").alias("src"), F.col("text").alias("other")), "src")
-                       .select("src", "dst", "text", "other").mapInArrow(_confirmed(size, percent), "src long, dst long").checkpoint())
+        pairs = settled(pairs)
+        texts = settled(texts_of(settled(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())))
+        return pairs, settled(pairs.join(texts.withColumnRenamed("id", "dst"), "dst")
+                              .join(texts.select(F.col("id").alias("src"), F.col("text").alias("other")), "src")
+                              .select("src", "dst", "text", "other").mapInArrow(_confirmed(size, percent), "src long, dst long"))
 
     pairs, found = links(members.withColumn("group", F.col("id")), spanning_pairs, None)
-    groups = connected_components(found)
-    grouped = members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("group")).checkpoint()
+    groups = settled(connected_components(found))
+    grouped = settled(members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("group")))
     several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     _, more = links(grouped.join(several.select("bucket"), "bucket"), remaining_pairs, pairs)
     if more.isEmpty():

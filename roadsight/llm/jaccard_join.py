@@ -21,13 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsight.llm.alike import alike_groups, one_bucket_per_set
-from roadsight.llm.minhash import shingles
-from roadsight.llm.text import mix, slices
-from roadsight.session import ensure_checkpoint_dir
+from roadsight.llm.alike import alike_groups, one_bucket_per_set, slot_bytes
+from roadsight.llm.minhash import shingles, signatures
+from roadsight.llm.text import mix, settled, slices
 
 #: One token in so many is counted over all texts; these come first in the order, by their number of texts.
-COUNTED = 5
+COUNTED = 8
 
 
 def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
@@ -53,23 +52,26 @@ def _sets(size: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]], Itera
             tokens = value[place < np.repeat(sent, n)] >> np.uint64(1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(n), pa.array(content[0].view(np.int64)), pa.array(content[1].view(np.int64)),
-                 batch.column("mark"), pa.array(counted),
+                 batch.column("mark"), batch.column("place"), pa.array(counted), slot_bytes(signatures(owner, value, batch.num_rows)),
                  pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sent))).astype(np.int32)), pa.array(tokens.view(np.int64)))],
-                ["id", "n", "a", "b", "mark", "counted", "tokens"])
+                ["id", "n", "a", "b", "mark", "place", "counted", "slots", "tokens"])
     return task
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The tokens of each set's prefix that other sets hold too: node, n, prefix."""
-    tokens = sets.select("node", "n", "counted", F.explode("tokens").alias("token"))
+def _prefixes(tokens: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The tokens of each set's prefix that other sets hold too: node, n, prefix.
+
+    ``tokens`` lists (node, token), ``sizes`` each node's ``n`` and ``counted`` tokens.
+    """
     holders = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     late = F.col("token") >= (1 << 63) // COUNTED
-    shared = tokens.join(holders, "token").groupBy("node", "n", "counted").agg(
+    shared = tokens.join(holders, "token").groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct(late.alias("late"), F.when(late, 0).otherwise(F.col("texts")).alias("texts"), "token"))).alias("found"),
         F.count_if(~late).alias("early"))
     # Counted tokens of a single text fill the first places of the prefix.
     room = F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1 - (F.col("counted") - F.col("early"))
-    return shared.where(room > 0).select("node", "n", F.slice("found.token", F.lit(1), room.cast("int")).alias("prefix"))
+    return shared.join(sizes, "node").where(room > 0).select(
+        "node", "n", F.slice("found.token", F.lit(1), room.cast("int")).alias("prefix"))
 
 
 def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3, percent: int = 90) -> DataFrame:
@@ -83,27 +85,31 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text", siz
     different groups, and a row without an id is in the group of its text, whose name
     is null if no member has an id.  Other columns play no part.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
     texts = rows.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     texts = texts.withColumn("mark", F.xxhash64("text"))
-    sets = texts.mapInArrow(_sets(size, percent), "id long, n long, a long, b long, mark long, counted long, tokens array<long>").checkpoint()
-    classes = sets.where("n > 0").groupBy("n", "a", "b").agg(
-        F.min("id").alias("first_id"), F.min(F.struct("id", "mark")).alias("one")).withColumn("node", F.xxhash64("n", "a", "b")).checkpoint()
-    one = classes.select("node", F.col("one.id").alias("id"), F.col("one.mark").alias("mark"))
-
-    def of_one(table: DataFrame) -> DataFrame:
-        """Rows that stand for a class of equal sets."""
-        return table.join(one.withColumnsRenamed({"id": "_id", "mark": "_mark"}),
-                          F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark"))).drop("_id", "_mark")
-
-    prefixes = _prefixes(of_one(sets).dropDuplicates(["node"]), percent)
-    grouped = prefixes.groupBy("n", "prefix").agg(F.min("node").alias("id"), F.count(F.lit(1)).alias("texts")).checkpoint()
-    members = prefixes.join(grouped, ["n", "prefix"]).select("id", "node").checkpoint()
+    sets = settled(texts.withColumn("place", F.monotonically_increasing_id()).mapInArrow(
+        _sets(size, percent), "id long, n long, a long, b long, mark long, place long, counted long, slots binary, tokens array<long>"))
+    # Equal sets are one node, for which one row stands.
+    classes = settled(sets.where("n > 0").groupBy("n", "a", "b").agg(
+        F.min("id").alias("first_id"), F.min(F.struct("id", "mark", "place", "counted")).alias("one"))
+        .withColumn("node", F.xxhash64("n", "a", "b")))
+
+    tokens = sets.join(classes.select("node", F.col("one.place").alias("place")), "place").select("node", F.explode("tokens").alias("token"))
+    prefixes = settled(_prefixes(tokens, classes.select("node", "n", "one.counted"), percent))
+    grouped = settled(prefixes.groupBy("n", "prefix").agg(F.min("node").alias("id"), F.count(F.lit(1)).alias("texts")))
+    members = prefixes.join(grouped, ["n", "prefix"]).select("id", "node")
     buckets = one_bucket_per_set(grouped.select("id", "texts", F.explode("prefix").alias("bucket")))
-    expanded = buckets.join(members, "id").select("bucket", F.col("node").alias("id")).checkpoint()
-    chosen = (of_one(texts).join(expanded.select(F.col("id").alias("node")).distinct(), "node").dropDuplicates(["node"])
-              .select(F.col("node").alias("id"), "text").checkpoint())
-    groups = alike_groups(expanded, chosen, size, percent)
+    expanded = settled(buckets.join(members, "id").select("bucket", F.col("node").alias("id")))
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        rows = settled(nodes.join(classes, F.col("id") == F.col("node")).select(
+            "node", F.col("one.id").alias("_id"), F.col("one.mark").alias("_mark")))
+        return (texts.join(rows, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")))
+                .dropDuplicates(["node"]).select(F.col("node").alias("id"), "text"))
+
+    rows = settled(classes.join(expanded.select(F.col("id").alias("node")).distinct(), "node").select("node", "one.place"))
+    signed = settled(sets.join(rows, "place").select(F.col("node").alias("id"), "n", "slots"))
+    groups = alike_groups(expanded, signed, texts_of, size, percent)
 
     named = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadsight.session import ensure_checkpoint_dir
+
 #: Texts are handled in slices of about this many bytes, so that the arrays
 #: derived from them stay small; one longer text makes a slice of its own.
 SLICE_BYTES = 2 << 20
@@ -155,6 +158,17 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def settled(table: DataFrame) -> DataFrame:
+    """Write a table once in the session's checkpoint folder and read it back.
+
+    This cuts lineage as a checkpoint does; beyond that Spark knows the size of the
+    table, and so joins small ones without shuffling the other side.
+    """
+    path = f"{ensure_checkpoint_dir(table.sparkSession)}/settled-{uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut sorted batches anew, so that neighbours that agree in a long ``column`` stay in one batch."""
     held: list[pa.RecordBatch] = []
