@@ -157,3 +157,41 @@ def alike_groups(members: DataFrame, signed: DataFrame, texts_of: Callable[[Data
     if more.isEmpty():
         return groups
     return connected_components(more.unionByName(groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))))
+
+
+def with_places(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """(id, text, mark, place) of every row: its key, text, the text's fingerprint and a number of its own.
+
+    Numbers may change when the rows are read again, so they only serve tables that are written once.
+    """
+    return rows.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).withColumns(
+        {"mark": F.xxhash64("text"), "place": F.monotonically_increasing_id()})
+
+
+def equal_sets(sets: DataFrame) -> DataFrame:
+    """One ``node`` for all rows with equal sets, its smallest id, and the row that stands for it.
+
+    ``sets`` has the columns of ``with_places`` without the text, the size ``n`` of each set and its fingerprint ``a``, ``b``.
+    """
+    return settled(sets.where("n > 0").groupBy("n", "a", "b").agg(
+        F.min("id").alias("first_id"), F.min(F.struct("id", "mark", "place")).alias("one")).select(
+        F.xxhash64("n", "a", "b").alias("node"), "n", "a", "b", "first_id", "one.*"))
+
+
+def groups_of_rows(rows: DataFrame, sets: DataFrame, nodes: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id``, ``n_shingles`` and ``component_id`` of all rows, whose nodes share the buckets of ``members``."""
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        found = settled(wanted.join(nodes.select("node", F.col("id").alias("_id"), F.col("mark").alias("_mark")),
+                                    F.col("id") == F.col("node")).select("node", "_id", "_mark"))
+        return (rows.join(found, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")))
+                .dropDuplicates(["node"]).select(F.col("node").alias("id"), "text"))
+
+    compared = settled(nodes.join(members.select(F.col("id").alias("node")).distinct(), "node").select("node", "place"))
+    signed = settled(sets.join(compared, "place").select(F.col("node").alias("id"), "n", "slots"))
+    groups = alike_groups(members, signed, texts_of, size, percent)
+
+    named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = named.join(names, "component").select("n", "a", "b", "component_id")
+    return sets.select("id", "n", "a", "b").join(named, ["n", "a", "b"], "left").select(
+        "id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsight.llm.alike import alike_groups, one_bucket_per_set, slot_bytes
+from roadsight.llm.alike import equal_sets, groups_of_rows, one_bucket_per_set, slot_bytes, with_places
 from roadsight.llm.minhash import shingles, signatures
 from roadsight.llm.text import mix, settled, slices
 
@@ -85,37 +85,18 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text", siz
     different groups, and a row without an id is in the group of its text, whose name
     is null if no member has an id.  Other columns play no part.
     """
-    texts = rows.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    texts = texts.withColumn("mark", F.xxhash64("text"))
-    sets = settled(texts.withColumn("place", F.monotonically_increasing_id()).mapInArrow(
+    texts = with_places(rows, key, text)
+    sets = settled(texts.mapInArrow(
         _sets(size, percent), "id long, n long, a long, b long, mark long, place long, counted long, slots binary, tokens array<long>"))
-    # Equal sets are one node, for which one row stands.
-    classes = settled(sets.where("n > 0").groupBy("n", "a", "b").agg(
-        F.min("id").alias("first_id"), F.min(F.struct("id", "mark", "place", "counted")).alias("one"))
-        .withColumn("node", F.xxhash64("n", "a", "b")))
-
-    tokens = sets.join(classes.select("node", F.col("one.place").alias("place")), "place").select("node", F.explode("tokens").alias("token"))
-    prefixes = settled(_prefixes(tokens, classes.select("node", "n", "one.counted"), percent))
+    nodes = equal_sets(sets)
+    one = sets.select("place", "tokens").join(nodes.select("node", "place"), "place")
+    sizes = sets.select("place", "counted").join(nodes.select("node", "n", "place"), "place")
+    prefixes = settled(_prefixes(one.select("node", F.explode("tokens").alias("token")), sizes, percent))
     grouped = settled(prefixes.groupBy("n", "prefix").agg(F.min("node").alias("id"), F.count(F.lit(1)).alias("texts")))
     members = prefixes.join(grouped, ["n", "prefix"]).select("id", "node")
     buckets = one_bucket_per_set(grouped.select("id", "texts", F.explode("prefix").alias("bucket")))
     expanded = settled(buckets.join(members, "id").select("bucket", F.col("node").alias("id")))
-
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        rows = settled(nodes.join(classes, F.col("id") == F.col("node")).select(
-            "node", F.col("one.id").alias("_id"), F.col("one.mark").alias("_mark")))
-        return (texts.join(rows, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")))
-                .dropDuplicates(["node"]).select(F.col("node").alias("id"), "text"))
-
-    rows = settled(classes.join(expanded.select(F.col("id").alias("node")).distinct(), "node").select("node", "one.place"))
-    signed = settled(sets.join(rows, "place").select(F.col("node").alias("id"), "n", "slots"))
-    groups = alike_groups(expanded, signed, texts_of, size, percent)
-
-    named = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(names, "component").select("n", "a", "b", "component_id")
-    return sets.select("id", "n", "a", "b").join(named, ["n", "a", "b"], "left").select(
-        "id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+    return groups_of_rows(texts, sets, nodes, expanded, size, percent)
 
 
 def joined_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,15 +1,9 @@
 """Near-duplicate documents: SuperMinHash banding, exact verification, union-find grouping.
 
-Texts with equal shingle sets are one class, represented by its smallest id, so
-exact copies cost no comparisons.  Representatives that share a band of their
-signatures are candidates.  Members of one band need no comparison once links
-join them, so each round compares only a few leaders with the rest of their band:
-first the member with the most candidates overall, which in a group of edited
-copies is the text nearest to their origin, then members of the smallest groups.
-A member leads a band once, and the leaders of a band may double each round.  A
-band is settled when its members are one group or all but one have led, so every
-pair of candidates is compared or already joined.  Sketches first rule out pairs
-that cannot be alike enough, and every link is confirmed on the full shingle sets.
+Texts with equal shingle sets are one node, so exact copies cost no comparisons.
+Nodes that share a band of their signatures share a bucket.  Within the buckets,
+the pairs that look most alike are confirmed on the full shingle sets and joined
+into groups, and then all pairs between groups that may still be alike.
 """
 
 from __future__ import annotations
@@ -21,77 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsight.llm.minhash import bands, overlaps, shingles, signatures
-from roadsight.llm.text import keyed, mix, slices
-from roadsight.operators.components import connected_components
-from roadsight.session import ensure_checkpoint_dir
-
-#: 64-bit words in the sketch of a text.
-WORDS = 16
+from roadsight.llm.alike import equal_sets, groups_of_rows, one_bucket_per_set, slot_bytes, with_places
+from roadsight.llm.minhash import SHINGLE, bands, shingles, signatures
+from roadsight.llm.text import mix, settled, slices
 
 
 def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and fingerprint of every shingle set, its signature and the keys of its bands."""
     for batch in slices(batches, "text"):
         owner, value = shingles(batch.column("text"))
-        count = np.bincount(owner, minlength=batch.num_rows)
-        keys = bands(signatures(owner, value, batch.num_rows))
-        whole = np.zeros(batch.num_rows, np.uint64)
-        np.add.at(whole, owner, mix(value))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(count), pa.array(whole.view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]),
-                                      pa.array(keys.reshape(-1).view(np.int64)))],
-            ["id", "n_shingles", "content", "bands"])
-
-
-def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's number of shingles and, in 1024 bits, the places that they hash to."""
-    for batch in slices(batches, "text"):
-        owner, value = shingles(batch.column("text"))
-        bits = np.zeros((batch.num_rows, WORDS), np.uint64)
-        np.bitwise_or.at(bits, (owner, (value >> np.uint64(6)).astype(np.int64) % WORDS), np.uint64(1) << (value & np.uint64(63)))
+        signature = signatures(owner, value, batch.num_rows)
+        keys = bands(signature)
+        content = np.zeros((2, batch.num_rows), np.uint64)
+        np.add.at(content[0], owner, mix(value))
+        np.add.at(content[1], owner, mix(value ^ np.uint64(SHINGLE)))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(np.bincount(owner, minlength=batch.num_rows)),
-             pa.ListArray.from_arrays(pa.array(np.arange(len(bits) + 1, dtype=np.int32) * WORDS), pa.array(bits.reshape(-1).view(np.int64)))],
-            ["id", "n", "bits"])
-
-
-def _possible(percent: int):
-    """Drop pairs that cannot share enough: a place that one text alone fills is a shingle that the other lacks."""
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(c).flatten().to_numpy().view(np.uint64).reshape(-1, WORDS) for c in ("bits", "other_bits"))
-            n, other = batch.column("n").to_numpy(), batch.column("other_n").to_numpy()
-            shared = np.minimum(n - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64),
-                                other - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
-            yield batch.select(["src", "dst"]).filter(pa.array(100 * shared >= percent * (n + other - shared)))
-    return task
-
-
-def _confirmed(percent: int):
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            shared, either = overlaps(batch.column("text"), batch.column("other"))
-            yield batch.select(["src", "dst"]).filter(pa.array(100 * shared >= percent * either))
-    return task
-
-
-def _unsettled(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Members of the bands that hold several groups, each with its group and the group's size."""
-    if groups is None:
-        return members.withColumns({"group": F.col("id"), "size": F.lit(1).cast("long")})
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    members = members.join(groups.join(sizes, "component").withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", "weight", F.coalesce("component", "id").alias("group"), F.coalesce("size", F.lit(1)).alias("size"))
-    several = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return members.join(several.select("band"), "band").checkpoint()
-
-
-def _leaders(members: DataFrame, most: int) -> DataFrame:
-    """(band, src, led) for up to ``most`` members of each band: their ids and groups."""
-    return (members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(most)).alias("slot"))
-            .agg(F.min(F.struct("size", -F.col("weight"), "id", "group")).alias("lead"))
-            .select("band", F.col("lead.id").alias("src"), F.col("lead.group").alias("led")).checkpoint())
+             pa.array(content[0].view(np.int64)), pa.array(content[1].view(np.int64)), batch.column("mark"), batch.column("place"),
+             slot_bytes(signature), pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]),
+                                                             pa.array(keys.reshape(-1).view(np.int64)))],
+            ["id", "n", "a", "b", "mark", "place", "slots", "bands"])
 
 
 def near_duplicate_groups(rows: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -102,53 +45,19 @@ def near_duplicate_groups(rows: DataFrame, key: str = "doc_id", text: str = "tex
     what links reach.  Returns one row per input row: ``id``, ``n_shingles``,
     ``component_id`` (smallest id of the group) and ``kept`` (whether the row
     has that id).  A text of one to four words is a single shingle.  Null and
-    empty texts are linked with nothing; a row without a key stands alone, with
-    a null component, and is kept; rows that share a key share its group.  Other
-    columns of the input play no part.  Texts that are 75 percent alike miss
-    each other in all 32 bands about five times in a million.
+    empty texts are linked with nothing.  Every row is judged by its own text, so
+    rows that share a key may be in different groups; a row without a key has a null
+    component and is kept.  Other columns of the input play no part.  Texts that are
+    75 percent alike miss each other in all 32 bands about five times in a million.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
-    texts = keyed(rows, key, text).select("id", "text")
-    signed = texts.mapInArrow(_signed, "id long, n_shingles long, content long, bands array<long>").checkpoint()
-    classes = (signed.where("n_shingles > 0 and id is not null").groupBy("content", "n_shingles")
-               .agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands")).checkpoint())
-    members = classes.select(F.col("first_id").alias("id"), F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").checkpoint()
-    members = members.join(shared, "band").checkpoint()
-    weights = members.groupBy("id").agg(F.sum("size").alias("weight")).checkpoint()
-    members = members.select("band", "id").join(weights, "id").checkpoint()
-    candidates = texts.join(weights.select("id"), "id").checkpoint()
-
-    sketches = candidates.mapInArrow(_sketched, "id long, n long, bits array<long>").checkpoint()
-
-    groups, compared, most = None, None, 1
-    while not (members := _unsettled(members, groups)).isEmpty() or groups is None:
-        leaders = _leaders(members, most)
-        pairs = members.join(leaders, "band").where(F.col("group") != F.col("led")).select(
-            F.least("src", "id").alias("src"), F.greatest("src", "id").alias("dst")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["src", "dst"], "left_anti")
-        pairs = pairs.checkpoint()
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        likely = (pairs.join(sketches.withColumnRenamed("id", "dst"), "dst")
-                  .join(sketches.select(F.col("id").alias("src"), F.col("n").alias("other_n"), F.col("bits").alias("other_bits")), "src")
-                  .mapInArrow(_possible(percent), "src long, dst long"))
-        links = (likely.join(candidates.withColumnRenamed("id", "dst"), "dst")
-                 .join(candidates.select(F.col("id").alias("src"), F.col("text").alias("other")), "src")
-                 .select("src", "dst", "text", "other")
-                 .mapInArrow(_confirmed(percent), "src long, dst long").checkpoint())
-        if groups is None:
-            groups = connected_components(links)
-        elif not links.isEmpty():
-            groups = connected_components(links.unionByName(groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))))
-        members = members.select("band", "id", "weight").join(
-            leaders.select("band", F.col("src").alias("id")), ["band", "id"], "left_anti")
-        most *= 2
-    return (signed.join(classes.select("content", "n_shingles", "first_id"), ["content", "n_shingles"], "left")
-            .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-            .select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "first_id"))
-                    .otherwise(F.col("id")).alias("component_id"))
-            .withColumn("component_id", F.when(F.col("id").isNotNull(), F.col("component_id")))
+    texts = with_places(rows, key, text)
+    sets = settled(texts.mapInArrow(
+        _signed, "id long, n long, a long, b long, mark long, place long, slots binary, bands array<long>"))
+    nodes = equal_sets(sets)
+    banded = sets.select("place", "bands").join(nodes.select(F.col("node").alias("id"), "place"), "place")
+    members = settled(one_bucket_per_set(banded.select("id", F.explode("bands").alias("bucket"), F.lit(1).alias("texts"))))
+    found = groups_of_rows(texts, sets, nodes, members, SHINGLE, percent)
+    return (found.withColumn("component_id", F.when(F.col("id").isNotNull(), F.col("component_id")))
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))
 
 

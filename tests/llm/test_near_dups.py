@@ -76,3 +76,23 @@ def test_copies_of_copies_are_one_group(spark):
         texts.append(words)
     got = near_duplicate_groups(documents(spark, [(key, " ".join(words)) for key, words in enumerate(texts)]))
     assert {r.component_id for r in got.collect()} == {0}
+
+
+def test_rows_that_share_a_key_are_judged_by_their_own_texts(spark):
+    got = near_duplicate_groups(documents(spark, [(1, "a b c"), (5, "A b c"), (5, "d e f"), (5, None)]))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1, True), (5, 0, 5, True), (5, 1, 1, False), (5, 1, 5, True)]
+
+
+def test_bands_find_what_all_pairs_find(spark):
+    # Texts made up for the test, with changed words so that most pairs lie between 60 and 90 percent.
+    pick = random.Random(21)
+    word = lambda: "".join(pick.choice("abcdefgh") for _ in range(5))
+    rows = []
+    for family in range(60):
+        origin = [word() for _ in range(150)]
+        for copy in range(5):
+            words = list(origin)
+            for _ in range(pick.randint(0, 5)):
+                words[pick.randrange(150)] = word()
+            rows.append((family * 10 + copy, " ".join(words)))
+    assert sorted(map(tuple, near_duplicate_groups(documents(spark, rows)).collect())) == by_hand(rows)
