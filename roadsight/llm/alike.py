@@ -5,11 +5,11 @@ and passing on every similar pair would grow with the square of a bucket, so
 each task only passes on what is needed to join a bucket's members: a spanning
 forest of the pairs that look most alike by their signatures, which never has more
 pairs than members.  These are confirmed on the full sets of shingles and joined
-into groups.  Where a bucket still holds several groups, all pairs between them
-that may be alike are confirmed too, so no link is lost.
+into groups.  Where a bucket still holds several groups that may be alike, their texts
+meet in one task, which counts the shingles of every pair, so no link is lost.
 
 Buckets with the same members are compared once, and large buckets are divided
-into parts that meet in pairs, each in a task of its own.
+into parts of bounded size that meet in pairs, each in a task of its own.
 """
 
 from __future__ import annotations
@@ -18,16 +18,16 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadsight.llm.minhash import SLOTS, overlaps
+from roadsight.llm.minhash import SLOTS, overlaps, shingles
 from roadsight.llm.text import settled, slices, whole_groups
 from roadsight.operators.components import connected_components
 
-#: Members that two parts of a bucket have together, about.
+#: Members that two parts of a bucket have together, about, and shingles where whole texts are compared.
 PART = 4096
-_JOINED = 1 << 20
+PART_SHINGLES = 2_000_000
 
 
 def least_equal(percent: int) -> int:
@@ -43,36 +43,27 @@ def slot_bytes(signature: np.ndarray) -> pa.Array:
 
 
 def spanning_pairs(slots: np.ndarray, n: np.ndarray, group: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most similar pairs that join all members that may be linked, beyond the groups they have (Prim's algorithm)."""
+    """The most similar pairs that connect all members which pairs of different groups connect, if these may be linked.
+
+    Prim's algorithm: of the members left, the one most similar to any member taken comes next.
+    """
     best, link = np.full(len(n), -1, np.int32), np.zeros(len(n), np.int64)
     left = np.arange(1, len(n))
     at, a, b = 0, [], []
     while len(left):
         equal = _equal(slots, n, at, left, percent)
-        equal[group[left] == group[at]] = _JOINED
+        equal[group[left] == group[at]] = 0
         closer = equal > best[left]
         best[left[closer]], link[left[closer]] = equal[closer], at
         place = int(np.argmax(best[left]))
         at = int(left[place])
-        if least_equal(percent) <= best[at] < _JOINED:
+        if best[at] >= least_equal(percent):
             a.append(int(link[at]))
             b.append(at)
         left = np.delete(left, place)
     return np.array(a, np.int64), np.array(b, np.int64)
 
 
-def remaining_pairs(slots: np.ndarray, n: np.ndarray, group: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of different groups that may be linked."""
-    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for at in range(len(n) - 1):
-        rest = np.arange(at + 1, len(n))
-        rest = rest[group[rest] != group[at]]
-        rest = rest[_equal(slots, n, at, rest, percent) >= least_equal(percent)]
-        a.append(np.full(len(rest), at))
-        b.append(rest)
-    return np.concatenate(a), np.concatenate(b)
-
-
 def _equal(slots: np.ndarray, n: np.ndarray, at: int, others: np.ndarray, percent: int) -> np.ndarray:
     """Equal slots of one text and others; none where the numbers of shingles rule out a link."""
     fits = 100 * np.minimum(n[others], n[at]) >= percent * np.maximum(n[others], n[at])
@@ -81,7 +72,7 @@ def _equal(slots: np.ndarray, n: np.ndarray, at: int, others: np.ndarray, percen
     return equal
 
 
-def _paired(find: Callable[..., tuple[np.ndarray, np.ndarray]], percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _paired(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):
             bucket, ids, n, group = (batch.column(c).to_numpy() for c in ("bucket", "id", "n", "group"))
@@ -96,7 +87,7 @@ def _paired(find: Callable[..., tuple[np.ndarray, np.ndarray]], percent: int) ->
             src, dst = [ids[a]], [ids[a + 1]]
             for begin, count in zip(first[size > 2], size[size > 2]):
                 here = slice(begin, begin + count)
-                a, b = find(slots[here], n[here], group[here], percent)
+                a, b = spanning_pairs(slots[here], n[here], group[here], percent)
                 src.append(ids[here][a])
                 dst.append(ids[here][b])
             src, dst = np.concatenate(src), np.concatenate(dst)
@@ -112,6 +103,52 @@ def _confirmed(size: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]],
     return task
 
 
+def _linked(size: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between the groups of a bucket, from the shingles that each text shares with all others."""
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "bucket"):
+            bucket, ids, group = (batch.column(c).to_numpy() for c in ("bucket", "id", "group"))
+            first = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+            src, dst = [], []
+            for begin, end in zip(first, np.append(first[1:], len(bucket))):
+                a, b = linked_pairs(batch.column("text").slice(begin, end - begin), group[begin:end].copy(), size, percent)
+                src += ids[begin:end][a].tolist()
+                dst += ids[begin:end][b].tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
+    return task
+
+
+def linked_pairs(texts: pa.Array, group: np.ndarray, size: int, percent: int) -> tuple[list[int], list[int]]:
+    """Linked pairs of texts that join all groups which any link joins."""
+    owner, value = shingles(texts, size)
+    n = np.bincount(owner, minlength=len(texts))
+    order = np.argsort(value, kind="stable")
+    _, token, holders = np.unique(value, return_inverse=True, return_counts=True)
+    holder, begins, starts = owner[order], np.cumsum(holders) - holders, np.cumsum(n) - n
+    a, b = [], []
+    for at in range(len(texts)):
+        mine = token[starts[at]:starts[at] + n[at]]
+        count = holders[mine]
+        place = np.arange(count.sum()) + np.repeat(begins[mine] - (np.cumsum(count) - count), count)
+        shared = np.bincount(holder[place], minlength=len(texts))
+        links = np.flatnonzero((100 * shared >= percent * (n + n[at] - shared)) & (shared > 0))
+        for other in links:
+            if group[other] != group[at]:
+                a.append(at)
+                b.append(int(other))
+                group[group == group[other]] = group[at]
+    return a, b
+
+
+def in_parts(members: DataFrame, weight: Column, most: int) -> DataFrame:
+    """Members with new buckets: parts of large ones meet in pairs, and no pair weighs much more than ``most``."""
+    parts = members.groupBy("bucket").agg(F.ceil(F.sum(weight) * 2 / most).cast("int").alias("parts"))
+    own = F.pmod(F.hash("id"), F.col("parts"))
+    return members.join(parts, "bucket").select(*(c for c in members.columns if c != "bucket"), F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("parts") - 1),
+        lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))).alias("bucket"))
+
+
 def one_bucket_per_set(members: DataFrame) -> DataFrame:
     """(bucket, id) rows of the buckets that hold several texts, without buckets whose members another one has too.
 
@@ -131,32 +168,34 @@ def alike_groups(members: DataFrame, signed: DataFrame, texts_of: Callable[[Data
     its signature, ``slots``; ``texts_of`` gives one row (id, text) for each ``id``
     of a table, and is asked only for texts whose signatures are alike.
     """
-    parts = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) * 2 / PART).cast("int").alias("parts"))
-    own = F.pmod(F.hash("id"), F.col("parts"))
-    members = settled(members.join(parts, "bucket").select("id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1),
-        lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))).alias("bucket")))
-
-    def links(members: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]], done: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        pairs = (members.join(signed, "id").repartition("bucket").sortWithinPartitions("bucket")
-                 .mapInArrow(_paired(find, percent), "src long, dst long").distinct())
-        if done is not None:
-            pairs = pairs.join(done, ["src", "dst"], "left_anti")
-        pairs = settled(pairs)
-        texts = settled(texts_of(settled(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())))
-        return pairs, settled(pairs.join(texts.withColumnRenamed("id", "dst"), "dst")
-                              .join(texts.select(F.col("id").alias("src"), F.col("text").alias("other")), "src")
-                              .select("src", "dst", "text", "other").mapInArrow(_confirmed(size, percent), "src long, dst long"))
-
-    pairs, found = links(members.withColumn("group", F.col("id")), spanning_pairs, None)
-    groups = settled(connected_components(found))
+    members = settled(in_parts(members, F.lit(1), PART))
+
+    def paired(members: DataFrame) -> DataFrame:
+        return settled(members.join(signed, "id").repartition("bucket").sortWithinPartitions("bucket")
+                       .mapInArrow(_paired(percent), "src long, dst long").distinct())
+
+    pairs = paired(members.withColumn("group", F.col("id")))
+    texts = settled(texts_of(settled(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())))
+    links = (pairs.join(texts.withColumnRenamed("id", "dst"), "dst")
+             .join(texts.select(F.col("id").alias("src"), F.col("text").alias("other")), "src")
+             .select("src", "dst", "text", "other").mapInArrow(_confirmed(size, percent), "src long, dst long"))
+    groups = settled(connected_components(settled(links)))
+
+    # Groups that may still be alike: whatever similar pairs connect is compared together.
     grouped = settled(members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("group")))
     several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    _, more = links(grouped.join(several.select("bucket"), "bucket"), remaining_pairs, pairs)
-    if more.isEmpty():
+    apart = settled(connected_components(paired(grouped.join(several.select("bucket"), "bucket"))))
+    if apart.isEmpty():
         return groups
-    return connected_components(more.unionByName(groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))))
+    together = (apart.select(F.col("node").alias("id"), F.col("component").alias("bucket")).join(signed.select("id", "n"), "id")
+                .join(groups.select(F.col("node").alias("id"), "component"), "id", "left"))
+    together = settled(in_parts(together.select("bucket", "id", "n", F.coalesce("component", "id").alias("group")),
+                                F.greatest("n", F.lit(PART_SHINGLES // PART)), PART_SHINGLES))
+    more = (together.join(texts_of(settled(apart.select(F.col("node").alias("id")))), "id").select("bucket", "id", "group", "text")
+            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_linked(size, percent), "src long, dst long"))
+    return connected_components(settled(more).unionByName(
+        groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))))
 
 
 def with_places(rows: DataFrame, key: str, text: str) -> DataFrame:

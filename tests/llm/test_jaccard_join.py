@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from llm_tables import documents
 
 from roadsight.llm import alike
@@ -74,17 +75,30 @@ def test_odd_rows(spark):
     assert similar_groups(spark.createDataFrame([], schema)).count() == 0
 
 
-def test_forest_joins_what_all_pairs_join():
+def joined(group, pairs):
+    group = group.copy()
+    for a, b in zip(*pairs):
+        group[group == group[b]] = group[a]
+    return {tuple(np.flatnonzero(group == g)) for g in group}
+
+
+def test_forest_connects_what_all_pairs_connect():
     pick = np.random.default_rng(4)
     slots = pick.integers(0, 255, (40, alike.SLOTS), np.uint8)
     for row in range(10, 40):
         slots[row] = np.where(pick.random(alike.SLOTS) < .93, slots[pick.integers(row)], slots[row])
     n, own = np.full(40, 100), np.arange(40)
-
-    def joined(pairs):
-        group = own.copy()
-        for a, b in zip(*pairs):
-            group[group == group[b]] = group[a]
-        return {tuple(np.flatnonzero(group == g)) for g in group}
-    few, every = (find(slots, n, own, 90) for find in (alike.spanning_pairs, alike.remaining_pairs))
-    assert len(few[0]) < 40 and joined(few) == joined(every)
+    for group in (own, own // 3):
+        every = [(a, b) for a in own for b in own[:a]
+                 if group[a] != group[b] and (slots[a] == slots[b]).sum() >= alike.least_equal(90)]
+        few = alike.spanning_pairs(slots, n, group, 90)
+        assert len(few[0]) < 40 and joined(own, few) == joined(own, zip(*every))
+
+
+def test_linked_pairs_join_what_all_links_join():
+    rows = [text for _, text in made_up(3)]
+    sets = [shingle_set(text) for text in rows]
+    group = np.arange(len(rows)) // 2
+    every = [(a, b) for a in range(len(rows)) for b in range(a) if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    found = alike.linked_pairs(pa.array(rows), group.copy(), 3, 90)
+    assert joined(group, found) == joined(group, zip(*every))
