@@ -198,6 +198,28 @@ def alike_groups(members: DataFrame, signed: DataFrame, texts_of: Callable[[Data
         groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))))
 
 
+def only_marked(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``mark`` may be among ``marks``, so that a join need not shuffle all texts.
+
+    The filter has 2**24 bits at any size; the more marks there are, the more other rows pass.
+    """
+    words = 1 << 18
+    place = F.pmod(F.xxhash64("mark"), F.lit(words * 64))
+    found = marks.groupBy(F.floor(place / 64).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits"))
+    filled = np.zeros(words, np.int64)
+    for word, bits in found.collect():
+        filled[word] = bits
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = filled.view(np.uint64)
+        for batch in batches:
+            at = batch.column("_at").to_numpy()
+            kept = (bits[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1)
+            yield batch.select(["id", "text", "mark"]).filter(pa.array(kept.astype(bool)))
+    return texts.select("id", "text", "mark", place.alias("_at")).mapInArrow(task, "id long, text string, mark long")
+
+
 def with_places(rows: DataFrame, key: str, text: str) -> DataFrame:
     """(id, text, mark, place) of every row: its key, text, the text's fingerprint and a number of its own.
 
@@ -222,7 +244,7 @@ def groups_of_rows(rows: DataFrame, sets: DataFrame, nodes: DataFrame, members:
     def texts_of(wanted: DataFrame) -> DataFrame:
         found = settled(wanted.join(nodes.select("node", F.col("id").alias("_id"), F.col("mark").alias("_mark")),
                                     F.col("id") == F.col("node")).select("node", "_id", "_mark"))
-        return (rows.join(found, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")))
+        return (only_marked(rows, found.select(F.col("_mark").alias("mark"))).join(found, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")))
                 .dropDuplicates(["node"]).select(F.col("node").alias("id"), "text"))
 
     compared = settled(nodes.join(members.select(F.col("id").alias("node")).distinct(), "node").select("node", "place"))
