@@ -323,6 +323,11 @@ def load_road_files(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, "roads", integrate_roads_frame(files.road_feature_files(spark, folder)))
 
 
+def load_motor_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish ``motor`` from the yearly CSV files in a folder; return the stored rows."""
+    return _publish(spark, "motor", integrate_motor_frame(files.motor_counter_files(spark, folder)))
+
+
 def foot_bike_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``foot_bike_totals`` (directions added) and return the stored rows."""
     store = default_store(spark)
