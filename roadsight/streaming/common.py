@@ -25,27 +25,38 @@ def progress_folder(spark: SparkSession, store: TableStore, table: str, landing_
     return f"{checkpoint_root(spark)}/streams/{table}-{crc32(f'{store.root} {landing_folder}'.encode()):08x}"
 
 
-def stage_new_lines(store: TableStore, table: str, batch: DataFrame) -> str | None:
-    """Stage the lines of a batch that ``table`` has not taken in yet; None if there are none.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """A stream of lines without those that came before.
 
-    Lines equal in every column, their source file included, count once however
-    they are spread over batches, so a batch that is replayed adds nothing.  The
-    caller commits the folder among the table's ``line_paths``.
+    Lines equal in every column, their source file included, count once however they
+    are spread over batches.  Spark keeps the lines seen as keyed state beside the
+    stream's progress, so no batch reads earlier ones again.
     """
-    lines, seen = batch.distinct(), line_paths(store, table)
-    if seen:
+    return lines.dropDuplicates()
+
+
+def stage_new_lines(store: TableStore, table: str, batch: DataFrame, number: int) -> tuple[str, dict] | None:
+    """Stage the lines of a batch of :func:`distinct_lines`; None if the table has taken them in already.
+
+    Returns their folder and what the caller's commit has to record: the last batch
+    of each stream, so that a replayed batch adds nothing, and the folders of its
+    lines.  These are read only by other streams into the same table, for instance
+    one that has lost its progress, and only for the source files that they bring.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    streams = (store.latest(table) or {}).get("streams", {})
+    own = streams.get(stream, {"batch": -1, "lines": []})
+    if number <= own["batch"]:
+        return None
+    others = [path for name, other in streams.items() if name != stream for path in other["lines"]]
+    if others:
         files = batch.select("source_file").distinct()
-        lines = lines.subtract(store.read_paths(seen, batch.schema).join(files, "source_file", "left_semi").select(batch.columns))
-    path = store.stage(table, lines)
+        batch = batch.subtract(store.read_paths(others, batch.schema).join(files, "source_file", "left_semi").select(batch.columns))
+    path = store.stage(table, batch)
     if store.read_paths([path], batch.schema).isEmpty():
         store.discard(path)
         return None
-    return path
-
-
-def line_paths(store: TableStore, table: str) -> list[str]:
-    """Folders with the raw lines that the table's newest commit has taken in."""
-    return (store.latest(table) or {}).get("line_paths", [])
+    return path, {"streams": streams | {stream: {"batch": number, "lines": [*own["lines"], path]}}}
 
 
 def run_to_end(query: StreamingQuery) -> None:
