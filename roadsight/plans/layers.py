@@ -65,6 +65,14 @@ def layer_counts(accidents: DataFrame) -> DataFrame:
             .select("layer", "points", (F.col("points") > 0).alias("non_empty")))
 
 
+def _refuse_empty_layers(accidents: DataFrame) -> None:
+    """Fail when a layer of the time-slider map has no points at all."""
+    counts = {r.layer: r.points for r in layer_counts(accidents).collect()}
+    empty = [name for name, *_ in FRAME_LAYERS if not counts.get(name)]
+    if empty:
+        raise EmptyLayerError(f"heat layers without points: {', '.join(empty)}")
+
+
 def frames(accidents: DataFrame, years: tuple[int, int] = DEFAULT_YEARS, check: bool = True) -> DataFrame:
     """One weighted frame per (layer, year) of the range, empty years kept.
 
@@ -73,10 +81,7 @@ def frames(accidents: DataFrame, years: tuple[int, int] = DEFAULT_YEARS, check:
     """
     spark = accidents.sparkSession
     if check:
-        counts = {r.layer: r.points for r in layer_counts(accidents).collect()}
-        empty = [name for name, *_ in FRAME_LAYERS if not counts.get(name)]
-        if empty:
-            raise EmptyLayerError(f"heat layers without points: {', '.join(empty)}")
+        _refuse_empty_layers(accidents)
     tagged = _tagged(accidents, FRAME_LAYERS).where(F.col("year").between(years[0], years[1]))
     weights = F.array(*[F.lit(w) for _, _, w, _ in FRAME_LAYERS])
     grouped = tagged.groupBy("layer_no", "year").agg(F.sort_array(F.collect_list(
@@ -92,6 +97,30 @@ def frames(accidents: DataFrame, years: tuple[int, int] = DEFAULT_YEARS, check:
                     F.coalesce("points", empty).alias("points")))
 
 
+def tile_pyramid(accidents: DataFrame, years: tuple[int, int] = DEFAULT_YEARS, zooms: tuple[int, int] = (10, 16)) -> DataFrame:
+    """Weighted heat maps per layer and year, cut into web-map tiles for each zoom level.
+
+    A tile holds one weight for each of its cells that has points; cells are the
+    tiles six levels further down, so a tile has 4096 at most, however many points
+    there are.  Points are counted once in the cells of the deepest level, which
+    then add up to those above.  Points beyond 85 degrees north or south lie outside
+    the map.  Fails when a layer has no points at all.
+    """
+    _refuse_empty_layers(accidents)
+    points = _tagged(accidents, FRAME_LAYERS).where(
+        F.col("year").between(years[0], years[1]) & F.col("latitude").between(-85, 85))
+    cell_x, cell_y = zones.web_tile(F.col("longitude"), F.col("latitude"), zooms[1] + 6)
+    deepest = points.groupBy("layer_no", "year", cell_x.alias("x"), cell_y.alias("y")).agg(F.count(F.lit(1)).alias("points"))
+    above = lambda place: F.call_function("shiftright", F.col(place), F.lit(zooms[1]) - F.col("zoom")).alias(f"cell_{place}")
+    cells = (deepest.withColumn("zoom", F.explode(F.sequence(F.lit(zooms[0]), F.lit(zooms[1]))))
+             .groupBy("layer_no", "year", "zoom", above("x"), above("y")).agg(F.sum("points").alias("points")))
+    names, weights = (F.array(*[F.lit(layer[i]) for layer in FRAME_LAYERS]) for i in (0, 2))
+    return cells.groupBy("layer_no", "year", "zoom", *(F.shiftright(f"cell_{c}", 6).alias(f"tile_{c}") for c in "xy")).agg(
+        F.sum("points").alias("points"),
+        F.sort_array(F.collect_list(F.struct("cell_x", "cell_y", (F.col("points") * F.get(weights, F.col("layer_no"))).alias("weight")))).alias("cells")
+    ).select(F.get(names, F.col("layer_no")).alias("layer"), "year", "zoom", "tile_x", "tile_y", "points", "cells")
+
+
 def year_layers(accidents: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
     """Unweighted points tagged ``<layer> in <year>``, one row per point and layer."""
     names = F.array(*[F.lit(name) for name, _ in TOGGLE_LAYERS])
@@ -184,6 +213,11 @@ def heat_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames(integrate.accidents(spark, data_dir))
 
 
+def heat_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tiles of the yearly heat maps for zoom levels 10 to 16."""
+    return tile_pyramid(integrate.accidents(spark, data_dir))
+
+
 def heat_year_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish toggle-layer points partitioned by layer and year; return them."""
     store = default_store(spark)
