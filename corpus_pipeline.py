@@ -64,10 +64,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, less the passages of 35 words and more that repeat; other texts stay as they are."""
     columns, docs = docs.columns, _numbered(docs)
-    cut = cut_repeats(docs, "_row").where("n_removed > 0").select(F.col("id").alias("_row"), "kept")
+    cut = cut_repeats(docs, "_row").where("n_removed > 0").select(F.col("id").alias("_row"), F.col("kept").alias("_kept"))
     return docs.join(cut, "_row", "left").withColumns({
-        "text": F.coalesce("kept", "text"),
-        "n_chars": F.when(F.col("kept").isNotNull(), F.length("kept").cast("long")).otherwise(F.col("n_chars"))}).select(columns)
+        "text": F.coalesce("_kept", "text"),
+        "n_chars": F.when(F.col("_kept").isNotNull(), F.length("_kept").cast("long")).otherwise(F.col("n_chars"))}).select(columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
