@@ -8,8 +8,9 @@ from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S | re.I)
+    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"']++)*+)>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ENDED = re.compile(r"(?:-->|</(?:script|style|noscript|template)\s*>)\Z|^<(?!!--)[!?/]", re.I)
 _BEGUN = re.compile(r"<[a-z/!?]", re.I)
 #: Elements that stand within a line of text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
@@ -48,13 +49,16 @@ def blocks(page: str | None) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
+    # No tag ends after the last ">", so none is looked for there.
+    last, cut = page.rfind(">") + 1, False
+    for token in _TOKEN.finditer(page, 0, last):
         if token.start() > at:
             piece = unescape(page[at:token.start()])
             parts.append(piece)
             linked += len(piece) * inside
         at = token.end()
         if not token[3]:
+            cut = at == last and not _ENDED.search(token[0])
             continue
         name = token[3].lower()
         if name == "a":
@@ -78,8 +82,8 @@ def blocks(page: str | None) -> list[Block]:
             stack.pop()
         named = [word.lower() for groups in _NAMES.findall(token[4]) for text in groups for word in text.split()] if token[4] else []
         stack.append((name, (name, *("." + word for word in named))))
-    # A "<" that nothing follows is taken for the beginning of a tag.
-    rest = page[at:].rstrip("<")
+    # A comment or script without an end takes the rest of the page.
+    rest = "" if cut else page[at:]
     begun = _BEGUN.search(rest, rest.rfind(">") + 1)
     parts.append(unescape(rest[:begun.start()] if begun else rest))
     close()

@@ -54,7 +54,12 @@ def triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     data, at = utf8(column)
     codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     starts = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[at]
-    symbol = np.where(codes < 0x10000, _SYMBOL[np.minimum(codes, 0xFFFF)], 26 + codes.astype(np.int64) % 37).astype(np.uint64)
+    symbol = _SYMBOL[np.minimum(codes, 0xFFFF)]
+    beyond = np.flatnonzero(codes > 0xFFFF)
+    if len(beyond):
+        rare, place = np.unique(codes[beyond], return_inverse=True)
+        symbol[beyond] = np.array([26 + code % 37 if chr(code).isalpha() else GAP for code in rare.tolist()])[place]
+    symbol = symbol.astype(np.uint64)
     text = np.repeat(np.arange(len(column), dtype=np.uint64), np.diff(starts))
     letters = np.bincount(text[symbol != GAP].astype(np.int64), minlength=len(column))
     left = np.concatenate(([GAP], symbol[:-1])).astype(np.uint64)

@@ -36,3 +36,8 @@ def test_triples_stay_within_texts():
     assert letters.tolist() == [2, 0, 3, 2]
     assert text.tolist() == [0, 0, 2, 2, 2, 3, 3] and count.tolist() == [1] * 7
     assert triple[:2].tolist() == triple[-2:].tolist()
+
+
+def test_emoji_are_no_letters():
+    _, _, _, letters = triples(pa.array(["😀😀", "😀a", "𝔞😀"]))
+    assert letters.tolist() == [0, 1, 1]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from html import unescape
 
 import pytest
@@ -48,11 +49,20 @@ def test_blocks():
     page = 'a &amp; b<p class="x y">c<b>d</b>\n e<br>f<p>g<script>"</p>"</script><!-- n --><ul><li>h<li>i</ul>j<div'
     assert [(b.text, b.path) for b in blocks(page)] == [
         ("a & b", ()), ("cd e f", ("p", ".x", ".y")), ("g", ("p",)), ("h", ("ul", "li")), ("i", ("ul", "li")), ("j", ())]
-    assert blocks(None) == blocks("<" * 2000) == [] and blocks("&#xe9;&nbsp;x")[0].text == "é x"
+    assert blocks(None) == [] and blocks("< " * 20)[0].text == " ".join("<" * 20) and blocks("&#xe9;&nbsp;x")[0].text == "é x"
 
 
 def test_text_after_the_last_tag():
     # Pages made up for the test, cut off or without end tags.
     for page, text in [("<p>if a < b then c", "if a < b then c"), ("1 < 2 <3 > 2", "1 < 2 <3 > 2"), ("<p>a < b <div class='x", "a < b"),
-                       ("<p>a < b</", "a < b"), ("<p>a < b <", "a < b")]:
-        assert [b.text for b in blocks(page)] == [text]
+                       ("<p>a < b</", "a < b"), ("<p>a < b <", "a < b <"), ("<p>price 3 <", "price 3 <"),
+                       ("a<p>b<!-- c <b> d", "a b"), ("a<p>b<script> c > d", "a b"), ("a<p>b<!doctype x> c", "a b c")]:
+        assert " ".join(b.text for b in blocks(page)) == text
+
+
+def test_long_broken_pages_take_little_time():
+    # Pages made up for the test, 1 MB each; the time of a page once grew with the square of its length.
+    begun = time.process_time()
+    for part, end in [("<a ", ""), ("<a ", ">"), ("<a '", ">"), ("<a \"", ">x"), ("<", ">"), ("x < ", "")]:
+        blocks("<p>" + part * (1_000_000 // len(part)) + end)
+    assert time.process_time() - begun < 20
