@@ -82,17 +82,22 @@ def fit_lists(sample: np.ndarray, rows: int, longest: float, k: int, recall: flo
     return lists._replace(probes=probes)
 
 
-def _placed(lists: Lists, probes: int):
-    """Add to every vector the ``probes`` lists nearest to it."""
+def _placed(lists: Lists, probes: int, sizes: np.ndarray | None = None, least: int = 0):
+    """Add to every vector the ``probes`` lists nearest to it, and further ones until they hold ``least`` ids."""
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
                 part = batch.slice(at, 4096)
                 distance = lists.by_distance(lists.levelled(_matrix(part.column("vector"))))
-                near = np.argsort(distance, axis=1, kind="stable")[:, :probes].astype(np.int32)
+                near = np.argsort(distance, axis=1, kind="stable").astype(np.int32)
+                taken = np.full(len(near), min(probes, near.shape[1]))
+                if sizes is not None:
+                    short = (np.cumsum(sizes[near], axis=1) < least).sum(axis=1) + 1
+                    taken = np.minimum(np.maximum(taken, short), near.shape[1])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(near) + 1, dtype=np.int32) * near.shape[1]), pa.array(near.reshape(-1)))],
+                        pa.array(np.concatenate(([0], np.cumsum(taken))).astype(np.int32)),
+                        pa.array(near[np.arange(near.shape[1]) < taken[:, None]]))],
                     [*part.schema.names, "lists"])
     return task
 
@@ -103,6 +108,7 @@ def scan(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     partial = np.zeros((len(queries), len(vectors)), np.float32)
     alive = np.ones(partial.shape, bool)
     best = np.full(len(queries), np.inf, np.float32)
+    likely = None
     for begin in range(0, size, COLUMNS):
         end = min(begin + COLUMNS, size)
         a, b = queries[:, begin:end], vectors[:, begin:end]
@@ -116,6 +122,9 @@ def scan(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
             best = ((queries[:, None] - vectors[likely]) ** 2).sum(2).max(1) * 1.0001
         slack = (1 + CONFIDENCE / end**0.5) ** 2 if end < size else 1.0
         alive &= partial * (size / end) <= (best * slack)[:, None]
+        if likely is not None:
+            # The vectors that set the bound stay, so that at least k are left.
+            np.put_along_axis(alive, likely, True, axis=1)
     if len(vectors) > k:
         partial[~alive] = np.inf
         alive &= partial <= np.partition(partial, k - 1, axis=1)[:, k - 1:k] + 1e-5
@@ -147,7 +156,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.96
     vectors in double precision; equal scores go to the smaller id.  Rows take no
     part if the key or vector is null, all components are zero, a component is
     null or not finite, or the length is not the commonest one.  ``recall`` is
-    the share of true neighbours wanted from the lists that are read.
+    the share of true neighbours wanted from the lists that are read; every query
+    has ``k`` rows if there are as many others.  Repeated rows are listed each.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -170,9 +180,13 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.96
                 .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     stored = (distinct.mapInArrow(_placed(lists, 1), "vector array<double>, ids array<long>, lists array<int>")
               .select("vector", "ids", F.col("lists")[0].alias("list")).checkpoint())
+    # One row for each list, of which there are MOST_LISTS at most.
+    sizes = np.zeros(len(lists.centroids), np.int64)
+    for place, count in stored.groupBy("list").agg(F.sum(F.size("ids"))).collect():
+        sizes[place] = count
     asking = rows.where("asks")
     asked = (asking.groupBy("vector").agg(F.min("id").alias("query"))
-             .mapInArrow(_placed(lists, lists.probes), "vector array<double>, query long, lists array<int>")
+             .mapInArrow(_placed(lists, lists.probes, sizes, k + 1), "vector array<double>, query long, lists array<int>")
              .select("vector", "query", F.explode("lists").alias("list")).checkpoint())
     parts = (stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / VECTOR_BLOCK).cast("int").alias("vector_blocks"))
              .join(asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).cast("int").alias("query_blocks")), "list"))

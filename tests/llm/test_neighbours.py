@@ -44,3 +44,12 @@ def test_ties_and_odd_vectors(spark):
     few = nearest(table.where("vec_id in (0, 7, 20)"), "vec_id % 20 = 0").collect()
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in few) == [(0, 1, 7), (0, 2, 20), (20, 1, 7), (20, 2, 0)]
     assert nearest(table.where("false"), "vec_id % 20 = 0").count() == 0
+
+
+def test_small_lists_leave_no_query_short(spark):
+    # Most lists around these centres hold fewer vectors than a query asks for.
+    pick = np.random.default_rng(8)
+    centres = pick.standard_normal((120, 16)) * 10
+    vectors = [(i, (centres[pick.integers(120)] + pick.standard_normal(16) * .01).tolist(), "x", 1) for i in range(2000)]
+    counts = nearest(spark.createDataFrame(vectors, SCHEMA), "vec_id % 5 = 0").groupBy("query_id").count().collect()
+    assert len(counts) == 400 and {r["count"] for r in counts} == {20}
