@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 
+from roadsight.llm import neighbours
 from roadsight.llm.neighbours import embedding_neighbours, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, score string, lists int"
@@ -46,8 +47,10 @@ def test_ties_and_odd_vectors(spark):
     assert nearest(table.where("false"), "vec_id % 20 = 0").count() == 0
 
 
-def test_small_lists_leave_no_query_short(spark):
-    # Most lists around these centres hold fewer vectors than a query asks for.
+def test_small_lists_leave_no_query_short(spark, monkeypatch):
+    # Lists around these centres may hold fewer vectors than a query asks for, and one list is read at first.
+    fit = neighbours.fit_lists
+    monkeypatch.setattr(neighbours, "fit_lists", lambda *given: fit(*given)._replace(probes=1))
     pick = np.random.default_rng(8)
     centres = pick.standard_normal((120, 16)) * 10
     vectors = [(i, (centres[pick.integers(120)] + pick.standard_normal(16) * .01).tolist(), "x", 1) for i in range(2000)]
