@@ -11,6 +11,9 @@ computed for all passages of a slice at once, and only blocks that may reach the
 threshold are opened.  There, an item's terms are read from the heaviest down and
 reading stops when the rest cannot lift it to the threshold.  Whatever is retrieved
 is then verified on word runs: both the question and the answer must be there.
+
+Term statistics are counted over all items before any index is built, so scores do not
+depend on how many items one index holds.
 """
 
 from __future__ import annotations
@@ -23,21 +26,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsight.llm.text import gram_hashes, slices, split_words, word_hashes
+from roadsight.llm.text import gram_hashes, settled, slices, split_words, word_hashes
 
 #: Passages have two halves of this many words, each half shared with a neighbour.
 HALF = 64
 BLOCK = 8
-#: Items in the index of one pass over the documents; more items take more passes.
-PASS_ITEMS = 4096
+#: Bytes of item text in the index of one pass over the documents; more take more passes.
+PASS_BYTES = 2 << 20
 #: Share of an item's BM25 weight that a passage must hold to retrieve it.
 THRESHOLD = 0.5
 #: Share of the word runs of question and answer that a document must hold.
 OVERLAP = 0.6
 RUN = 3
-#: Shorter items are ordinary phrases and prove nothing.
+#: Items of fewer words are too short to be judged by runs: all their words must occur in a row.
 LEAST_WORDS = 8
 K1, B = 1.2, 0.75
+LEAKS = "id long, item long, score double, question double, answer double"
 
 
 class Index(NamedTuple):
@@ -51,31 +55,56 @@ class Index(NamedTuple):
     common: np.ndarray
     #: Per part of an item: its terms and impacts from the heaviest down, and the item it belongs to.
     parts: list[tuple[np.ndarray, np.ndarray, int]]
-    #: Per item: id, word runs of the question, word runs of the answer.
-    items: list[tuple[int, np.ndarray, np.ndarray]]
+    #: Per item: key, length of its word runs, those of the question and those of the answer.
+    items: list[tuple[int, int, np.ndarray, np.ndarray]]
+
+
+class Statistics(NamedTuple):
+    """What BM25 needs to know of all items: ``found[t]`` parts hold the term ``terms[t]``, which is sorted."""
+
+    parts: int
+    words: int
+    terms: np.ndarray
+    found: np.ndarray
+
 
+def _parts(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Terms of an item and how often each occurs, for every part of at most HALF words."""
+    return [np.unique(part, return_counts=True) for part in np.array_split(hashes, -(-len(hashes) // HALF))]
 
-def build_index(items: list[tuple[int, str]]) -> Index:
-    """Index test items; parts of at most HALF words stand for longer ones.
+
+def _part_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each part of an item and each of its terms; ``part`` is 1 in the first row of a part."""
+    for batch in slices(batches, "text"):
+        words = split_words(batch.column("text"), lower=True)
+        hashes = word_hashes(words)
+        for item, a, b in zip(batch.column("item").to_pylist(), words.first, words.first[1:]):
+            for terms, count in _parts(hashes[a:b]) if a < b else []:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(terms), item)), pa.array(terms.view(np.int64)), pa.array(count.astype(np.int64)),
+                     pa.array((np.arange(len(terms)) == 0).astype(np.int64))], ["item", "term", "words", "part"])
+
+
+def build_index(items: list[tuple[int, str]], known: Statistics) -> Index:
+    """Index test items that have words; parts of at most HALF words stand for longer ones.
 
     The answer of an item is the last quarter of its words, five at least, the question all before.
     """
     words = split_words(pa.array([text for _, text in items], pa.string()), lower=True)
     hashes = word_hashes(words)
     kept, parts = [], []
-    for (key, _), a, b in zip(items, words.first, words.first[1:]):
+    for (key, _), a, b in zip(items, words.first.tolist(), words.first[1:].tolist()):
         if b - a < LEAST_WORDS:
-            continue
-        answer = max(RUN + 2, (b - a) // 4)
-        kept.append((key, np.unique(gram_hashes(hashes[a:b - answer], RUN)), np.unique(gram_hashes(hashes[b - answer:b], RUN))))
-        pieces = -(-(b - a) // HALF)
-        parts += [(*np.unique(piece, return_counts=True), len(kept) - 1) for piece in np.array_split(hashes[a:b], pieces)]
-    if not parts:
-        none = np.zeros(0)
-        return Index(none.astype(np.uint64), np.zeros(1, np.int64), none.astype(np.int64), none, none, [], [])
-    terms, found = np.unique(np.concatenate([p[0] for p in parts]), return_counts=True)
-    idf = np.log1p((len(parts) - found + 0.5) / (found + 0.5))
-    mean = np.mean([p[1].sum() for p in parts])
+            whole = gram_hashes(hashes[a:b], b - a)
+            kept.append((key, b - a, whole, whole))
+        else:
+            answer = b - max(RUN + 2, (b - a) // 4)
+            kept.append((key, RUN, *(np.unique(gram_hashes(part, RUN)) for part in (hashes[a:answer], hashes[answer:b]))))
+        parts += [(*part, len(kept) - 1) for part in _parts(hashes[a:b])]
+    terms = np.unique(np.concatenate([p[0] for p in parts]))
+    found = known.found[np.searchsorted(known.terms, terms)]
+    idf = np.log1p((known.parts - found + 0.5) / (found + 0.5))
+    mean = known.words / known.parts
     scored, postings = [], []
     for number, (own, count, item) in enumerate(parts):
         at = np.searchsorted(terms, own)
@@ -155,18 +184,20 @@ def _search(index: Index):
                     if score >= THRESHOLD:
                         found[doc, item] = max(score, found.get((doc, item), 0.0))
             runs: dict[int, np.ndarray] = {}
-            leaks = []
+            leaks, last = [], -1
             for (doc, item), score in found.items():
-                if doc not in runs:
-                    runs = {doc: gram_hashes(hashes[words.first[doc]:words.first[doc + 1]], RUN)}
-                key, question, answer = index.items[item]
-                shares = [float(np.isin(part, runs[doc]).mean()) for part in (question, answer)]
+                if doc != last:
+                    runs, last = {}, doc
+                key, length, question, answer = index.items[item]
+                if length not in runs:
+                    runs[length] = gram_hashes(hashes[words.first[doc]:words.first[doc + 1]], length)
+                shares = [float(np.isin(part, runs[length]).mean()) for part in (question, answer)]
                 if min(shares) >= OVERLAP:
                     leaks.append((doc, key, score, *shares))
             columns = list(zip(*leaks)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.int64()),
-                 *(pa.array(c, pa.float64()) for c in columns[2:])], ["id", "item_id", "score", "question", "answer"])
+                 *(pa.array(c, pa.float64()) for c in columns[2:])], ["id", "item", "score", "question", "answer"])
     return task
 
 
@@ -176,27 +207,31 @@ def find_leaks(rows: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
     ``score`` is the share of the item's BM25 weight in the best passage,
     ``question`` and ``answer`` the shares of their three-word runs in the text.
-    Null and empty texts contain nothing, items of fewer than 8 words are left
-    out, repeated rows or items give repeated pairs, and a null id stays null.
-    The index holds at most 4096 items at a time; each further 4096 items cost
-    another pass over the rows.
+    Items of fewer than 8 words count where all their words occur in a row.
+    Null and empty texts contain nothing, and null and empty items are nowhere.
+    Repeated rows or items give repeated pairs, and a null id stays null.  Other
+    columns play no part.  Equal items are searched once; each further 2 MB of
+    different items cost another pass over the rows.
     """
     texts = rows.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    items = items.select(F.col(item_key).cast("long").alias("item"), F.col(item_text).cast("string").alias("text"))
-    passes = max(1, -(-items.count() // (PASS_ITEMS * 3 // 4)))
-    found = None
+    named = items.select(F.col(item_key).cast("long").alias("item_id"), F.col(item_text).cast("string").alias("text")).select(
+        "item_id", "text", F.xxhash64("text").alias("item"))
+    different = settled(named.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("item", "text").dropDuplicates(["item"]))
+    terms = settled(different.mapInArrow(_part_terms, "item long, term long, words long, part long"))
+    found_in = settled(terms.groupBy("term").agg(F.count(F.lit(1)).alias("found")))
+    parts, words = terms.agg(F.sum("part"), F.sum("words")).first()
+    passes = -(-(different.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES)
+    leaks = rows.sparkSession.createDataFrame([], LEAKS)
     for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number)
-        index = build_index([tuple(r) for r in share.toLocalIterator()])
-        if index.parts or number == 0:
-            part = texts.mapInArrow(_search(index) if index.parts else _nothing,
-                                    "id long, item_id long, score double, question double, answer double")
-            found = part if found is None else found.unionByName(part)
-    return found
-
-
-def _nothing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from ()
+        mine = F.pmod(F.xxhash64("item"), F.lit(passes)) == number
+        share = [tuple(r) for r in different.where(mine).toLocalIterator()]
+        if share:
+            own = terms.where(mine).select("term").distinct().join(found_in, "term").toPandas()
+            term = own["term"].to_numpy(np.int64).view(np.uint64)
+            order = np.argsort(term)
+            known = Statistics(parts, words, term[order], own["found"].to_numpy(np.int64)[order])
+            leaks = leaks.unionByName(texts.mapInArrow(_search(build_index(share, known)), LEAKS))
+    return leaks.join(named.select("item", "item_id"), "item").select("id", "item_id", "score", "question", "answer")
 
 
 def leaked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
