@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsight.functions.geo import haversine_km
+from roadsight.operators.overlaps import covered_shares
 from roadsight.operators.spatial import (DEFAULT_CELL, line_segments, nearest_line,
                                          points_near_segments)
 from roadsight.plans import integrate
@@ -20,6 +21,8 @@ from roadsight.schemas import SPEED_ZONES
 from roadsight.sources.store import TableStore, default_store
 
 DEFAULT_THRESHOLD = 0.00001
+#: Degrees that two drawings of one road may lie apart, about a centimetre.
+SAME_LINE = 1e-7
 
 
 # ------------------------------------------------------------------ building blocks
@@ -127,6 +130,15 @@ def length_per_zone(roads: DataFrame, zones: Sequence[str] = SPEED_ZONES) -> Dat
             .orderBy("zone_order").drop("zone_order"))
 
 
+def covered_length(roads: DataFrame, zones: Sequence[str] = SPEED_ZONES) -> DataFrame:
+    """Per zone: kilometres of road by exact regime match, where a stretch that several roads share counts once."""
+    segments = line_segments(roads.where(F.col("regime").isin(*zones)), "road_id", keep=("regime",))
+    own = covered_shares(segments, "regime", SAME_LINE).select(
+        F.col("regime").alias("zone"), (haversine_km(*map(F.col, ("x1", "y1", "x2", "y2"))) * (1 - F.col("covered"))).alias("km"))
+    return (zone_table(roads.sparkSession, zones).join(own.groupBy("zone").agg(F.sum("km").alias("km")), "zone", "left")
+            .orderBy("zone_order").select("zone", F.coalesce("km", F.lit(0.0)).alias("length_km")))
+
+
 def nearest_roads(accidents: DataFrame, roads: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """For each located accident: the nearest road, its distance and its regime."""
     best = nearest_line(located_points(accidents), road_segments(roads), "accident_uid", "road_id", cell)
