@@ -32,21 +32,21 @@ ROAD_COLUMNS = [f.name for f in schemas.ROADS.fields]
 
 # ------------------------------------------------------------------ foot/bike
 
-def foot_bike_hourly(readings: DataFrame) -> DataFrame:
-    """Hourly sums per position of deduplicated readings, without ids.
+def foot_bike_hourly(readings: DataFrame, *by: str) -> DataFrame:
+    """Hourly sums per position of deduplicated readings, without ids; also per value of the columns ``by``.
 
     Lines equal in every column within one file count once.  NULL counts and
     positions become 0; counters sharing a position merge into one row.
     """
     lines = dedup_within_file(readings)
     hourly = (lines
-              .select(F.coalesce("ost", F.lit(0)).alias("east"),
+              .select(*by, F.coalesce("ost", F.lit(0)).alias("east"),
                       F.coalesce("nord", F.lit(0)).alias("north"),
                       text_date(F.col("datum")).alias("date"),
                       text_hour(F.col("datum")).alias("hour"),
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                         for c in ("velo_in", "velo_out", "fuss_in", "fuss_out")])
-              .groupBy("east", "north", "date", "hour")
+              .groupBy(*by, "east", "north", "date", "hour")
               .agg(F.sum("velo_in").alias("bike_in"), F.sum("velo_out").alias("bike_out"),
                    F.sum("fuss_in").alias("foot_in"), F.sum("fuss_out").alias("foot_out")))
     return hourly.withColumn("weekday", weekday_name(F.col("date")))
