@@ -29,3 +29,9 @@ def test_numbering_never_broadcasts_the_rows(spark):
     for df in (numbered, numbered.where("n > 3")):
         assert not any("BuildLeft" in line for line in plan(df))
     assert [r.n for r in numbered.orderBy("a", "id").collect()] == list(range(1, 1001))
+
+
+def test_copies_are_dropped_after_the_shuffle(spark):
+    lines = spark.createDataFrame([(1, "a.csv"), (1, "a.csv"), (1, "b.csv"), (None, "a.csv")], "x int, source_file string")
+    assert dealt_out_first(dedup_within_file(lines))
+    assert dedup_within_file(lines).count() == 3
