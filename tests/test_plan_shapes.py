@@ -35,3 +35,10 @@ def test_copies_are_dropped_after_the_shuffle(spark):
     lines = spark.createDataFrame([(1, "a.csv"), (1, "a.csv"), (1, "b.csv"), (None, "a.csv")], "x int, source_file string")
     assert dealt_out_first(dedup_within_file(lines))
     assert dedup_within_file(lines).count() == 3
+
+
+def test_duplicates_are_counted_after_the_shuffle(spark):
+    lines = spark.createDataFrame([(1, "a.csv"), (1, "a.csv"), (1, "b.csv")], "x int, source_file string")
+    report = duplicate_report(lines, "f")
+    assert dealt_out_first(report)
+    assert sorted(map(tuple, report.collect())) == [("f", "a.csv", 2, 1, 1), ("f", "b.csv", 1, 0, 1)]
