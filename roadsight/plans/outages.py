@@ -29,7 +29,9 @@ def outages(lines: DataFrame, minutes: int) -> DataFrame:
     count.  Lines are reduced to one row per counter and step first, so repeated
     lines cost nothing later and a counter has no more rows than its years have steps.
     """
-    steps = lines.groupBy("counter", clock_step(F.col("time"), minutes).alias("step")).agg(F.max("counted").alias("counted"))
+    # Most steps have one line: dealt out first, they don't pile up in the tasks that read them.
+    dealt = lines.select("counter", clock_step(F.col("time"), minutes).alias("step"), "counted").repartition("counter", "step")
+    steps = dealt.groupBy("counter", "step").agg(F.max("counted").alias("counted"))
     # A stretch is a step with a count and all silent lines up to the next such step.
     numbered = steps.withColumn("stretch", F.count_if("counted").over(Window.partitionBy("counter").orderBy("step")))
     stretches = numbered.groupBy("counter", "stretch").agg(

@@ -192,6 +192,8 @@ def average_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage(readings: DataFrame) -> DataFrame:
     """Per counter: first and last reading, distinct times, expected and missing quarter hours."""
     times = readings.select("fk_zaehler", "source_file", text_timestamp(F.col("datum")).alias("t"))
+    # Nearly every line has a time of its own: dealt out first, they don't pile up in the tasks that read them.
+    times = times.repartition("fk_zaehler", "t")
     per_counter = times.groupBy("fk_zaehler").agg(
         F.min("t").alias("first_reading"), F.max("t").alias("last_reading"),
         F.count_distinct("t").alias("readings"), F.count_distinct("source_file").alias("files"))

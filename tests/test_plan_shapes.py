@@ -42,3 +42,13 @@ def test_duplicates_are_counted_after_the_shuffle(spark):
     report = duplicate_report(lines, "f")
     assert dealt_out_first(report)
     assert sorted(map(tuple, report.collect())) == [("f", "a.csv", 2, 1, 1), ("f", "b.csv", 1, 0, 1)]
+
+
+def test_counter_times_are_dealt_out_first(spark):
+    lines = spark.createDataFrame([("c", "2020-01-01T00:00", "a.csv"), ("c", "2020-01-01T00:30", "a.csv")],
+                                  "fk_zaehler string, datum string, source_file string")
+    assert dealt_out_first(coverage(lines))
+    assert coverage(lines).first().missing == 1
+    steps = lines.select(F.col("fk_zaehler").alias("counter"), F.to_timestamp_ntz("datum").alias("time"), F.lit(True).alias("counted"))
+    assert dealt_out_first(outages(steps, 15))
+    assert outages(steps, 15).first().silent_steps == 1
