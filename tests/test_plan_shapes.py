@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roadsight.operators.dedup import dedup_within_file, duplicate_report
 from roadsight.operators.ids import with_sequential_id
+from roadsight.plans.contemporaneous import combinations
 from roadsight.plans.outages import outages
 from roadsight.plans.traffic import coverage
 
@@ -52,3 +53,11 @@ def test_counter_times_are_dealt_out_first(spark):
     steps = lines.select(F.col("fk_zaehler").alias("counter"), F.to_timestamp_ntz("datum").alias("time"), F.lit(True).alias("counted"))
     assert dealt_out_first(outages(steps, 15))
     assert outages(steps, 15).first().silent_steps == 1
+
+
+def test_copied_accidents_are_not_broadcast(spark):
+    pairs = spark.createDataFrame([(1, 2, "Monday", 3, 0.5)], "foot_bike_id long, motor_id long, weekday string, hour int, distance double")
+    accidents = spark.createDataFrame([("a", "Monday", 3), ("b", "Monday", 4)], "accident_uid string, weekday string, hour int")
+    found = combinations(pairs, accidents)
+    assert not any("BroadcastHashJoin" in line for line in plan(found))
+    assert [tuple(r) for r in found.collect()] == [(1, "a", 2, "Monday", 3, 0.5)]
