@@ -32,7 +32,8 @@ from pyspark.sql import types as T
 from roadsight.llm.text import keyed, mix, slices, utf8
 
 MODEL_FILE = "piece_bpe_32k.model"
-SLICE = 3 << 19
+#: Bytes of text that share a lattice, which takes about 230 bytes for each byte of its distinct words.
+SLICE = 3 << 18
 _STEP = np.uint64(0x100000001B3)
 
 
@@ -134,6 +135,7 @@ def build_lattice(data: np.ndarray, end: np.ndarray, vocabulary: Vocabulary) ->
                 hit &= place != np.searchsorted(hashes, now, "left")
             found.append((at[hit], number[place[hit]].astype(np.int32), np.full(int(hit.sum()), length, np.int32)))
     start, piece, length = (np.concatenate(c) for c in zip(*found))
+    del found, inside, value
     order = np.argsort(start, kind="stable")
     start, piece, length = start[order], piece[order], length[order]
     arcs = np.searchsorted(start, np.arange(len(data) + 1))
@@ -265,47 +267,52 @@ def top_k(lattice: Lattice, draws: list[Path], end: np.ndarray, k: int, seed: in
     return out
 
 
+def _samples(batch: pa.RecordBatch, vocabulary: Vocabulary, k: int) -> pa.RecordBatch:
+    """Samples of a slice of texts.  Its lattice takes far more memory than the texts and ends with this call."""
+    data, at = utf8(batch.column("text"))
+    full = np.diff(at) > 0
+    # Texts begin with a space, like their words.
+    data = np.insert(data, at[:-1][full], 32)
+    at = at + np.concatenate(([0], np.cumsum(full)))
+    begins = data == 32
+    begins[1:] &= data[:-1] != 32
+    begins[at[:-1][full]] = True
+    start = np.flatnonzero(begins)
+    end = np.append(start[1:], len(data))
+    first = np.searchsorted(start, at)
+    seed = mix(batch.column("_key").to_numpy().view(np.uint64))
+    seeds = mix(np.repeat(seed, np.diff(first)) + np.arange(len(start), dtype=np.uint64)
+                - np.repeat(first[:-1], np.diff(first)).astype(np.uint64))
+    raw = data.tobytes()
+    bounds = np.append(start, len(data)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(raw)]).dictionary_encode()
+    word = words.indices.to_numpy().astype(np.int64)
+    letters, first_of = utf8(words.dictionary)
+    length, edge = np.diff(first_of), first_of[1:]
+    if len(length):
+        lattice = build_lattice(letters, np.repeat(edge, length), vocabulary)
+        begin, stop = (edge - length)[word], edge[word]
+        draws = [draw(lattice, begin, stop, mix(seeds + np.uint64(number << 32))) for number in range(k)]
+    rows: list[tuple] = []
+    for text, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
+        samples = [(np.zeros(0, np.int64), 0.0, 0.0)] if a == b else top_k(
+            lattice, [path.of(a, b) for path in draws], stop[a:b], k, int(seed[text]))
+        rows += [(text, rank, *sample) for rank, sample in enumerate(samples, 1)]
+    owner, rank, pieces, log_prob, inclusion = zip(*rows)
+    bounds = np.concatenate(([0], np.cumsum([len(p) for p in pieces]))).astype(np.int32)
+    take, tokens = pa.array(owner), pa.array(np.concatenate(pieces).astype(np.int32))
+    exact = [spelt == raw[at[text] + 1:at[text + 1]] for text, spelt in zip(owner, spell(vocabulary, tokens, bounds))]
+    return pa.RecordBatch.from_arrays(
+        [batch.column("id").take(take), pa.array(rank, pa.int32()), pa.ListArray.from_arrays(pa.array(bounds), tokens),
+         pa.array(log_prob, pa.float64()), pa.array(inclusion, pa.float64()), pa.array(exact, pa.bool_())],
+        ["id", "sample", "tokens", "log_prob", "log_inclusion", "exact"])
+
+
 def _encoded(model: bytes, k: int):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(model)
         for batch in slices(batches, "text", SLICE):
-            data, at = utf8(batch.column("text"))
-            full = np.diff(at) > 0
-            # Texts begin with a space, like their words.
-            data = np.insert(data, at[:-1][full], 32)
-            at = at + np.concatenate(([0], np.cumsum(full)))
-            begins = data == 32
-            begins[1:] &= data[:-1] != 32
-            begins[at[:-1][full]] = True
-            start = np.flatnonzero(begins)
-            end = np.append(start[1:], len(data))
-            first = np.searchsorted(start, at)
-            seed = mix(batch.column("_key").to_numpy().view(np.uint64))
-            seeds = mix(np.repeat(seed, np.diff(first)) + np.arange(len(start), dtype=np.uint64)
-                        - np.repeat(first[:-1], np.diff(first)).astype(np.uint64))
-            raw = data.tobytes()
-            bounds = np.append(start, len(data)).astype(np.int32)
-            words = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(raw)]).dictionary_encode()
-            word = words.indices.to_numpy().astype(np.int64)
-            letters, first_of = utf8(words.dictionary)
-            length, edge = np.diff(first_of), first_of[1:]
-            if len(length):
-                lattice = build_lattice(letters, np.repeat(edge, length), vocabulary)
-                begin, stop = (edge - length)[word], edge[word]
-                draws = [draw(lattice, begin, stop, mix(seeds + np.uint64(number << 32))) for number in range(k)]
-            rows: list[tuple] = []
-            for text, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-                samples = [(np.zeros(0, np.int64), 0.0, 0.0)] if a == b else top_k(
-                    lattice, [path.of(a, b) for path in draws], stop[a:b], k, int(seed[text]))
-                rows += [(text, rank, *sample) for rank, sample in enumerate(samples, 1)]
-            owner, rank, pieces, log_prob, inclusion = zip(*rows)
-            bounds = np.concatenate(([0], np.cumsum([len(p) for p in pieces]))).astype(np.int32)
-            take, tokens = pa.array(owner), pa.array(np.concatenate(pieces).astype(np.int32))
-            exact = [spelt == raw[at[text] + 1:at[text + 1]] for text, spelt in zip(owner, spell(vocabulary, tokens, bounds))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(take), pa.array(rank, pa.int32()), pa.ListArray.from_arrays(pa.array(bounds), tokens),
-                 pa.array(log_prob, pa.float64()), pa.array(inclusion, pa.float64()), pa.array(exact, pa.bool_())],
-                ["id", "sample", "tokens", "log_prob", "log_inclusion", "exact"])
+            yield _samples(batch, vocabulary, k)
     return task
 
 

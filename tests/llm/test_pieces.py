@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 from math import exp
 
+import pyarrow as pa
 from llm_tables import documents
 
+from roadsight.llm import pieces
 from roadsight.llm.pieces import decode, encode, load_vocabulary, read_model, token_samples
 
 
@@ -56,3 +59,19 @@ def test_samples_follow_their_probabilities(spark):
     for a, b in permutations(likely, 2):
         expected = share[a] * share[b] / (1 - share[a])
         assert abs(pairs[a, b] / size - expected) < 5 * (expected / size) ** 0.5 + 1e-3
+
+
+def test_a_lattice_ends_with_its_slice():
+    """What stays between two slices is their samples, not the lattice over all distinct words."""
+    model = read_model()
+    load_vocabulary(model)
+    # Made-up words, so that nearly every one is new.
+    texts = [" ".join(f"w{i * 7919 % 100_003}x{i}" for i in range(n, n + 2000)) for n in range(0, 120_000, 2000)]
+    keys = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([keys, keys, pa.array(texts)], ["id", "_key", "text"])
+    tracemalloc.start()
+    try:
+        held = [tracemalloc.get_traced_memory()[0] for _ in pieces._encoded(model, 2)([batch])]
+    finally:
+        tracemalloc.stop()
+    assert len(held) > 1 and max(held) < 16 << 20
