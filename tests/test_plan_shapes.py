@@ -9,6 +9,7 @@ from roadsight.operators.ids import with_sequential_id
 from roadsight.plans.contemporaneous import combinations
 from roadsight.plans.outages import outages
 from roadsight.plans.traffic import coverage
+from roadsight.plans.warehouse import with_taken_keys
 
 
 def plan(df) -> list[str]:
@@ -61,3 +62,11 @@ def test_copied_accidents_are_not_broadcast(spark):
     found = combinations(pairs, accidents)
     assert not any("BroadcastHashJoin" in line for line in plan(found))
     assert [tuple(r) for r in found.collect()] == [(1, "a", 2, "Monday", 3, 0.5)]
+
+
+def test_stored_keys_are_not_broadcast(spark):
+    rows, stored = (spark.createDataFrame([(i,) for i in ids], "id long") for ids in ([1, 2, 2, None], [1, 5]))
+    found = with_taken_keys(rows, stored, "id")
+    assert not any("Broadcast" in line for line in plan(found))
+    assert sorted(map(str, found.collect())) == [
+        "Row(id=1, taken=True)", "Row(id=2, taken=True)", "Row(id=2, taken=True)", "Row(id=None, taken=None)"]
