@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from roadsight.operators.dedup import dedup_within_file, duplicate_report
 from roadsight.operators.ids import with_sequential_id
-from roadsight.plans.contemporaneous import combinations
+from roadsight.operators.quality import orphan_rows
+from roadsight.plans.contemporaneous import combinations, pairs_of_counters, rows_per_key
 from roadsight.plans.outages import outages
 from roadsight.plans.traffic import coverage
 from roadsight.plans.warehouse import with_taken_keys
@@ -70,3 +71,20 @@ def test_stored_keys_are_not_broadcast(spark):
     assert not any("Broadcast" in line for line in plan(found))
     assert sorted(map(str, found.collect())) == [
         "Row(id=1, taken=True)", "Row(id=2, taken=True)", "Row(id=2, taken=True)", "Row(id=None, taken=None)"]
+
+
+def test_parent_keys_are_not_broadcast(spark):
+    child, parent = (spark.createDataFrame([(i,) for i in ids], "id long") for ids in ([1, 7, 7, None], [1, 1, 5]))
+    found = orphan_rows("child", child, "id", parent, "id")
+    assert not any("Broadcast" in line for line in plan(found))
+    assert [tuple(r) for r in found.collect()] == [("child", "id", "7", 2)]
+
+
+def test_combinations_are_counted_per_key(spark):
+    readings = "id long, east int, north int, weekday string, hour int"
+    foot_bike = spark.createDataFrame([(1, 0, 0, "Monday", 3), (2, 0, 0, "Monday", 3), (3, 90, 0, "Monday", 3), (4, 0, 0, "Monday", 4)], readings)
+    motor = spark.createDataFrame([(1, 0, 50, "Monday", 3), (2, 0, 50, "Monday", 3), (3, -50, 0, "Monday", 3)], readings)
+    accidents = spark.createDataFrame([("a", "Monday", 3), ("b", "Monday", 3), ("c", "Monday", 4)], "accident_uid string, weekday string, hour int")
+    built = combinations(pairs_of_counters(foot_bike, motor), accidents)
+    for column, counted in rows_per_key(foot_bike, motor, accidents).items():
+        assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, built.groupBy(column).count().collect()))
