@@ -88,3 +88,12 @@ def test_combinations_are_counted_per_key(spark):
     built = combinations(pairs_of_counters(foot_bike, motor), accidents)
     for column, counted in rows_per_key(foot_bike, motor, accidents).items():
         assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, built.groupBy(column).count().collect()))
+
+
+def test_readings_of_counter_pairs_are_not_broadcast(spark):
+    readings = "id long, east int, north int, weekday string, hour int"
+    foot_bike = spark.createDataFrame([(1, 0, 0, "Monday", 3)], readings)
+    motor = spark.createDataFrame([(5, 60, 80, "Monday", 3), (6, 60, 80, "Monday", 4)], readings)
+    found = pairs_of_counters(foot_bike, motor)
+    assert any("SortMergeJoin" in line and "weekday" in line for line in plan(found))
+    assert [tuple(r) for r in found.collect()] == [(1, 5, "Monday", 3, 100.0)]
